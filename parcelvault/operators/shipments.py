@@ -9,7 +9,6 @@ from parcelvault.functions import tariff
 from parcelvault.functions.dates import key_date
 from parcelvault.functions.keys import normalize
 from parcelvault.model import FACT_SHIPMENTS
-from parcelvault.operators.conform import conform
 from parcelvault.operators.dedup import latest
 
 # Load rules, checked in this order; a row is quarantined with the first it breaks.
@@ -60,8 +59,11 @@ def distinct_events(df: DataFrame) -> DataFrame:
     return latest(df, EVENT_KEY, ["record_source"])
 
 
-def to_fact(df: DataFrame) -> DataFrame:
-    """Apply the tariff and outcome rules and shape rows to the fact table."""
+def to_fact(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the tariff and outcome rules and shape rows to the fact table.
+
+    ``keep`` names input columns carried along after the fact's own columns.
+    """
     enriched = df.select(
         "shipment_key",
         F.upper(F.trim("tracking_number")).alias("tracking_number"),
@@ -92,8 +94,10 @@ def to_fact(df: DataFrame) -> DataFrame:
         ),
         "delivery_attempts",
         *tariff.outcome_flags("status_key"),
+        *keep,
     )
-    return conform(enriched, FACT_SHIPMENTS)
+    fact_cols = [F.col(c.name).cast(c.type).alias(c.name) for c in FACT_SHIPMENTS.columns]
+    return enriched.select(*fact_cols, *keep)
 
 
 def fact_from_feed(feed: DataFrame) -> DataFrame:

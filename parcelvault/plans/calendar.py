@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvault.functions import tariff
 from parcelvault.functions.dates import CALENDAR_END, CALENDAR_START, calendar_columns, in_range, key_date
 from parcelvault.sources.feeds import read_feed
 
@@ -62,6 +61,3 @@ def decode_ship_date_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     d = key_date("ship_date_key")
     return counts.select("ship_date_key", d.alias("ship_date"), in_range(d).alias("in_calendar"), "row_count")
 
-
-# Unused-import guard for tariff: the delivery date rule lives there.
-_ = tariff
