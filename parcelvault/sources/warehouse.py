@@ -22,14 +22,13 @@ def scratch_root(spark: SparkSession) -> str:
     On a cluster the setting must name shared storage.  Only a local session
     without the setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="parcelvault-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
