@@ -2,9 +2,10 @@
 
 A few accounts send a large share of all shipments (one marketplace sender
 can hold a tenth of the rows, or more), so a plain shuffle join on the sender
-or address key would put that share into one task.  ``lookup_join`` splits the
-most frequent keys off: their lookup rows (at most ``hot_keys`` of them, a
-proven bound) are broadcast, and only the remaining keys shuffle.
+or address key would put that share into one task.  ``lookup_join`` salts
+the most frequent keys (at most ``HOT_KEYS`` of them, a proven bound): their
+rows are spread over all shuffle partitions and their lookup rows repeated
+once per salt.
 """
 
 from __future__ import annotations
@@ -68,17 +69,46 @@ BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(
-    left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str, *, max_broadcast_rows: int = BROADCAST_ROWS
+    left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str, *, rows: int | None = None,
+    max_broadcast_rows: int = BROADCAST_ROWS, hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join to a lookup with unique keys: broadcast when its counted size allows.
+    """Left join to a lookup with unique keys.
 
-    The lookup is counted first; up to ``max_broadcast_rows`` rows it is
-    broadcast, beyond that the hot-key split of ``lookup_join`` is used.
+    ``rows`` is the lookup's counted size when the caller has it: up to
+    ``max_broadcast_rows`` the lookup is broadcast outright.  Without a
+    count, or beyond the bound, the hot-key split of ``lookup_join`` is used.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if rows is not None and rows <= max_broadcast_rows:
         renamed = lookup.withColumnRenamed(lookup_key, "_lk")
         return left.join(F.broadcast(renamed), F.col(left_key) == F.col("_lk"), "left").drop("_lk")
-    return lookup_join(left, lookup, left_key, lookup_key)
+    return lookup_join(left, lookup, left_key, lookup_key, hot=hot)
+
+
+def counted(lookup: DataFrame) -> int:
+    """Rows of a lookup, counted once so that its broadcast size is known."""
+    return lookup.count()
+
+
+def hot_keys(rows: DataFrame, key: str, *, limit: int = HOT_KEYS, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """The ``limit`` most frequent non-null values of ``key`` with at least ``min_rows`` rows.
+
+    Computed with a partial aggregation, so no task sees all rows of a key;
+    the result has at most ``limit`` rows and is safe to broadcast.
+    """
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_hot"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_rows)
+        .orderBy(F.col("_n").desc(), F.col("_hot"))
+        .limit(limit)
+        .select("_hot")
+    )
+
+
+def _salts(spark) -> int:
+    """Spread a hot key over as many tasks as a shuffle has partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def lookup_join(
@@ -87,38 +117,34 @@ def lookup_join(
     left_key: str,
     lookup_key: str,
     *,
-    hot_keys: int = HOT_KEYS,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join of rows to a lookup with unique keys, safe for hot keys.
-
-    The ``hot_keys`` most frequent left keys that have at least
-    ``hot_min_rows`` rows are joined through a broadcast of their (at most
-    ``hot_keys``) lookup rows; all other rows take a shuffle join, which
-    adaptive execution may still turn into a broadcast when the lookup is
-    small.  Lookup columns must not clash with left columns.
+    """Left join of rows to a lookup with unique keys, safe for hot and null keys.
+
+    Rows whose key is hot (see ``hot_keys``; pass ``hot`` computed from the
+    base rows when joins are chained) or null get a salt from a hash of the
+    row, and the lookup rows of hot keys are repeated once per salt, so one
+    key's rows are spread over every shuffle partition instead of one task.
+    All other keys keep salt 0.  Adaptive execution may still turn the join
+    into a broadcast when the lookup turns out small.  Lookup columns must
+    not clash with left columns.
     """
-    renamed = lookup.withColumnRenamed(lookup_key, "_lk")
-    hot = (
-        left.where(F.col(left_key).isNotNull())
-        .groupBy(F.col(left_key).alias("_lk"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_min_rows)
-        .orderBy(F.col("_n").desc(), F.col("_lk"))
-        .limit(hot_keys)
-        .select("_lk")
+    salts = _salts(left.sparkSession)
+    hot = hot if hot is not None else hot_keys(left, left_key)
+    marks = F.broadcast(hot.select(F.col("_hot"), F.lit(salts).alias("_spread")))
+    spread_lookup = (
+        lookup.join(marks, F.col(lookup_key) == F.col("_hot"), "left")
+        .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_spread"), F.lit(1)) - 1)))
+        .drop("_hot", "_spread")
+        .withColumnRenamed(lookup_key, "_lk")
+    )
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    marked = left.join(marks, F.col(left_key) == F.col("_hot"), "left")
+    spread = F.col("_spread").isNotNull() | F.col(left_key).isNull()
+    salted = marked.withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))).drop(
+        "_hot", "_spread"
     )
-    hot_lookup = renamed.join(F.broadcast(hot), "_lk", "left_semi")
-    cond_key = F.col(left_key)
-    keyed = left.where(cond_key.isNotNull())
-    is_hot = keyed.join(F.broadcast(hot), cond_key == F.col("_lk"), "left_semi")
-    is_cold = keyed.join(F.broadcast(hot), cond_key == F.col("_lk"), "left_anti")
-    hot_part = is_hot.join(F.broadcast(hot_lookup), cond_key == F.col("_lk"), "left")
-    cold_part = is_cold.join(renamed, cond_key == F.col("_lk"), "left")
-    # Rows without a key match nothing; they bypass the shuffle so that a
-    # large share of null keys cannot pile up in one task.
-    types = {f.name: f.dataType for f in renamed.schema.fields}
-    unkeyed = left.where(cond_key.isNull()).select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in renamed.columns]
+    joined = salted.join(
+        spread_lookup, (F.col(left_key) == F.col("_lk")) & (F.col("_salt") == F.col("_lsalt")), "left"
     )
-    return hot_part.unionByName(cold_part).unionByName(unkeyed).drop("_lk")
+    return joined.drop("_lk", "_lsalt", "_salt")

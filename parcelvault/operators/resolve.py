@@ -8,7 +8,7 @@ and country.  Staging then adds every hub and link hash key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,21 @@ class Lookups:
     service: DataFrame
     package: DataFrame
     status: DataFrame
+    sizes: dict = field(default_factory=dict)
 
     @classmethod
     def from_feeds(cls, feeds: dict[str, DataFrame]) -> "Lookups":
-        return cls(
+        """Lookups of every participant; the master lists are counted once for broadcasting."""
+        lk = cls(
             customer=L.customer_lookup(feeds["customer_feed"]),
             address=L.address_lookup(feeds["address_feed"]).select("address_key", "address_bk"),
             carrier=L.code_lookup(feeds["carrier_master"], "carrier_key", "carrier_code"),
             service=L.code_lookup(feeds["service_catalog"], "service_type_key", "service_code"),
             package=L.code_lookup(feeds["package_catalog"], "package_type_key", "package_code"),
-            status=L.status_lookup(feeds["status_codes"]).select("status_key", "status_code"),
+            status=L.status_lookup(feeds["status_codes"]).select("status_key", "status_code", "status_category", "is_terminal"),
         )
+        lk.sizes = {n: L.counted(getattr(lk, n)) for n in ("carrier", "service", "package", "status")}
+        return lk
 
 
 def _renamed(df: DataFrame, mapping: dict) -> DataFrame:
@@ -48,19 +52,19 @@ def resolve(rows: DataFrame, lk: Lookups, roles: tuple[str, ...] = ("all",)) ->
     want = set(roles)
     every = "all" in want
     if every or "customer" in want:
-        out = L.join_lookup(out, _renamed(lk.customer, {"customer_key": "_sk", "customer_id": "sender_id"}), "sender_customer_key", "_sk")
-        out = L.join_lookup(out, _renamed(lk.customer, {"customer_key": "_rk", "customer_id": "receiver_id"}), "receiver_customer_key", "_rk")
+        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_sk", "customer_id": "sender_id"}), "sender_customer_key", "_sk", hot=L.hot_keys(rows, "sender_customer_key"))
+        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_rk", "customer_id": "receiver_id"}), "receiver_customer_key", "_rk", hot=L.hot_keys(rows, "receiver_customer_key"))
     if every or "address" in want:
-        out = L.join_lookup(out, _renamed(lk.address, {"address_key": "_ok", "address_bk": "origin_bk"}), "origin_address_key", "_ok")
-        out = L.join_lookup(out, _renamed(lk.address, {"address_key": "_dk", "address_bk": "dest_bk"}), "dest_address_key", "_dk")
+        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_ok", "address_bk": "origin_bk"}), "origin_address_key", "_ok", hot=L.hot_keys(rows, "origin_address_key"))
+        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_dk", "address_bk": "dest_bk"}), "dest_address_key", "_dk", hot=L.hot_keys(rows, "dest_address_key"))
     if every or "carrier" in want:
-        out = L.join_lookup(out, _renamed(lk.carrier, {"carrier_key": "_ck", "carrier_code": "carrier_code"}), "carrier_key", "_ck")
+        out = L.join_lookup(out, _renamed(lk.carrier, {"carrier_key": "_ck", "carrier_code": "carrier_code"}), "carrier_key", "_ck", rows=lk.sizes.get("carrier"))
     if every or "service" in want:
-        out = L.join_lookup(out, _renamed(lk.service, {"service_type_key": "_vk", "service_code": "service_code"}), "service_type_key", "_vk")
+        out = L.join_lookup(out, _renamed(lk.service, {"service_type_key": "_vk", "service_code": "service_code"}), "service_type_key", "_vk", rows=lk.sizes.get("service"))
     if every or "package" in want:
-        out = L.join_lookup(out, _renamed(lk.package, {"package_type_key": "_pk", "package_code": "package_code"}), "package_type_key", "_pk")
+        out = L.join_lookup(out, _renamed(lk.package, {"package_type_key": "_pk", "package_code": "package_code"}), "package_type_key", "_pk", rows=lk.sizes.get("package"))
     if every or "status" in want:
-        out = L.join_lookup(out, _renamed(lk.status, {"status_key": "_tk", "status_code": "status_code"}), "status_key", "_tk")
+        out = L.join_lookup(out, _renamed(lk.status, {"status_key": "_tk", "status_code": "status_code"}), "status_key", "_tk", rows=lk.sizes.get("status"))
     return out
 
 

@@ -18,7 +18,7 @@ from parcelvault.functions.dates import CALENDAR_END, CALENDAR_START, key_date
 from parcelvault.functions.keys import business_key_text, hash_key, hex_binary_columns, normalize
 from parcelvault.operators import vault as V
 from parcelvault.operators.dedup import latest
-from parcelvault.operators.lookups import join_lookup, status_lookup
+from parcelvault.operators.lookups import counted, join_lookup, status_lookup
 from parcelvault.operators.resolve import Lookups, esc, hash_texts, resolve, stage
 from parcelvault.plans.calendar import calendar
 from parcelvault.sources.feeds import read_feeds
@@ -93,22 +93,26 @@ def master_rows(feed: DataFrame, code: str, hk: str) -> DataFrame:
     return feed.select("*", bk.alias(f"{code}_bk"), hash_key(bk).alias(hk), F.col("extract_ts").alias("load_dts"))
 
 
-def resolved_shipments(feeds: dict[str, DataFrame]) -> DataFrame:
+def resolved_shipments(feeds: dict[str, DataFrame], lk: Lookups | None = None) -> DataFrame:
     """Every shipment row with the business keys and hash keys of all participants."""
-    return stage(resolve(feeds["shipment_feed"], Lookups.from_feeds(feeds)))
+    return stage(resolve(feeds["shipment_feed"], lk or Lookups.from_feeds(feeds)))
 
 
-def status_events(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Shipment rows with normalised tracking number and resolved status attributes."""
+def status_events(feeds: dict[str, DataFrame], rows: int | None = None) -> DataFrame:
+    """Shipment rows with normalised tracking number and resolved status attributes.
+
+    ``rows`` is the counted size of the status lookup, when known.
+    """
     st = status_lookup(feeds["status_codes"]).withColumnRenamed("status_key", "_sk")
-    rows = feeds["shipment_feed"].select(
+    shipments = feeds["shipment_feed"].select(
         normalize("tracking_number").alias("tracking_number"),
         "status_key",
         "status_ts",
         "extract_ts",
         "record_source",
     )
-    return join_lookup(rows, st, "status_key", "_sk")
+    size = rows if rows is not None else counted(st)
+    return join_lookup(shipments, st, "status_key", "_sk", rows=size)
 
 
 # ------------------------------------------------------------------ per-table loads
@@ -179,13 +183,11 @@ def lnk_shipment(staged: DataFrame, existing=None):
     return V.load_link(rows, "lnk_shipment_hk", LINK_SHIPMENT_PARTS, existing)
 
 
-def lnk_customer_address(feeds, existing=None):
-    lk = Lookups.from_feeds(feeds)
-    rows = resolve(feeds["shipment_feed"].select(
-        "sender_customer_key", "receiver_customer_key", "origin_address_key", "dest_address_key",
-        "tracking_number", "extract_ts", "record_source"), lk, ("customer", "address"))
+def lnk_customer_address(staged: DataFrame, existing=None):
+    """Customer-address pairs of every shipment row: (sender, origin) and (receiver, destination)."""
+
     def pair(cust, addr):
-        return rows.select(
+        return staged.select(
             hash_texts(esc(cust), F.col(addr)).alias("lnk_customer_address_hk"),
             hash_texts(esc(cust)).alias("hub_customer_hk"),
             hash_texts(F.col(addr)).alias("hub_address_hk"),
@@ -197,27 +199,23 @@ def lnk_customer_address(feeds, existing=None):
     return V.load_link(both, "lnk_customer_address_hk", ["hub_customer_hk", "hub_address_hk"], existing)
 
 
-def lnk_carrier_service(feeds, existing=None):
-    lk = Lookups.from_feeds(feeds)
-    rows = resolve(feeds["shipment_feed"].select("carrier_key", "service_type_key", "tracking_number", "extract_ts", "record_source"), lk, ("carrier", "service"))
-    shaped = rows.select(
+def lnk_carrier_service(staged: DataFrame, existing=None):
+    """Distinct carrier and service pairings used by shipment rows."""
+    shaped = staged.select(
         hash_texts(esc("carrier_code"), esc("service_code")).alias("lnk_carrier_service_hk"),
-        hash_texts(esc("carrier_code")).alias("hub_carrier_hk"),
-        hash_texts(esc("service_code")).alias("hub_service_type_hk"),
+        F.col("carrier_hk").alias("hub_carrier_hk"),
+        F.col("service_hk").alias("hub_service_type_hk"),
         F.col("extract_ts").alias("load_dts"),
         "record_source",
     )
     return V.load_link(shaped, "lnk_carrier_service_hk", ["hub_carrier_hk", "hub_service_type_hk"], existing)
 
 
-def lnk_shipment_status(feeds, existing=None):
-    ev = status_events(feeds)
-    rows = ev.select(
-        hash_texts(esc("tracking_number"), esc("status_code")).alias("lnk_shipment_status_hk"),
-        hash_texts(esc("tracking_number")).alias("hub_shipment_hk"),
-        "status_code",
-        F.col("extract_ts").alias("load_dts"),
-        "record_source",
+def lnk_shipment_status(staged: DataFrame, existing=None):
+    """Distinct pairings of a shipment with a status code it has held."""
+    rows = staged.select(
+        "lnk_shipment_status_hk", "hub_shipment_hk", "status_code",
+        F.col("extract_ts").alias("load_dts"), "record_source",
     )
     return V.load_link(rows, "lnk_shipment_status_hk", ["hub_shipment_hk", "status_code"], existing)
 
@@ -270,15 +268,15 @@ def sat_package_type(feeds, existing=None):
     return _sat(master_rows(feeds["package_catalog"], "package_code", "hub_package_type_hk"), "hub_package_type_hk", PACKAGE_TYPE, existing)
 
 
-def shipment_status_timeline(feeds) -> DataFrame:
+def shipment_status_timeline(feeds, status_rows: int | None = None) -> DataFrame:
     """Status intervals of every shipment, with the link key of each."""
-    tl = V.status_timeline(status_events(feeds))
+    tl = V.status_timeline(status_events(feeds, status_rows))
     return tl.withColumn("lnk_shipment_status_hk", hash_texts(esc("tracking_number"), esc("status_code")))
 
 
-def sat_shipment_status_eff(feeds) -> DataFrame:
+def sat_shipment_status_eff(feeds, status_rows: int | None = None) -> DataFrame:
     """Stored rows of the effectivity satellite: opening and closing rows."""
-    tl = shipment_status_timeline(feeds)
+    tl = shipment_status_timeline(feeds, status_rows)
     return V.effectivity_rows(tl, F.col("lnk_shipment_status_hk"))
 
 
@@ -295,9 +293,11 @@ VAULT_ORDER = [
 ]
 
 
-def vault_rows(spark: SparkSession, feeds: dict[str, DataFrame], staged: DataFrame | None = None) -> dict[str, DataFrame]:
+def vault_rows(spark: SparkSession, feeds: dict[str, DataFrame], staged: DataFrame | None = None,
+               lk: Lookups | None = None) -> dict[str, DataFrame]:
     """All 24 tables' rows of a one-shot backfill from the given extracts."""
-    staged = staged if staged is not None else resolved_shipments(feeds)
+    lk = lk or Lookups.from_feeds(feeds)
+    staged = staged if staged is not None else resolved_shipments(feeds, lk)
     return {
         "ref_status": ref_status(feeds),
         "ref_date": ref_date(spark),
@@ -308,9 +308,9 @@ def vault_rows(spark: SparkSession, feeds: dict[str, DataFrame], staged: DataFra
         "hub_service_type": hub_service_type(feeds),
         "hub_package_type": hub_package_type(feeds),
         "lnk_shipment": lnk_shipment(staged),
-        "lnk_customer_address": lnk_customer_address(feeds),
-        "lnk_carrier_service": lnk_carrier_service(feeds),
-        "lnk_shipment_status": lnk_shipment_status(feeds),
+        "lnk_customer_address": lnk_customer_address(staged),
+        "lnk_carrier_service": lnk_carrier_service(staged),
+        "lnk_shipment_status": lnk_shipment_status(staged),
         "sat_shipment_details": sat_shipment_details(feeds),
         "sat_shipment_financials": sat_shipment_financials(feeds),
         "sat_shipment_delivery": sat_shipment_delivery(feeds),
@@ -322,7 +322,7 @@ def vault_rows(spark: SparkSession, feeds: dict[str, DataFrame], staged: DataFra
         "sat_carrier_operations": sat_carrier_operations(feeds),
         "sat_service_type": sat_service_type(feeds),
         "sat_package_type": sat_package_type(feeds),
-        "sat_shipment_status_eff": sat_shipment_status_eff(feeds),
+        "sat_shipment_status_eff": sat_shipment_status_eff(feeds, lk.sizes.get("status")),
     }
 
 
@@ -349,9 +349,6 @@ load_hub_address = _q(hub_address)
 load_hub_carrier = _q(hub_carrier)
 load_hub_service_type = _q(hub_service_type)
 load_hub_package_type = _q(hub_package_type)
-load_link_customer_address = _q(lnk_customer_address)
-load_link_carrier_service = _q(lnk_carrier_service)
-load_link_shipment_status = _q(lnk_shipment_status)
 load_sat_shipment_details = _q(sat_shipment_details)
 load_sat_shipment_financials = _q(sat_shipment_financials)
 load_sat_shipment_delivery = _q(sat_shipment_delivery)
@@ -365,9 +362,19 @@ load_sat_service_type = _q(sat_service_type)
 load_sat_package_type = _q(sat_package_type)
 
 
-def load_link_shipment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shipment link: each distinct combination of the eight participants."""
-    return hex_binary_columns(lnk_shipment(resolved_shipments(_feeds(spark, sf_dir))))
+def _staged_link(builder):
+    def query(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return hex_binary_columns(builder(resolved_shipments(_feeds(spark, sf_dir))))
+
+    query.__name__ = builder.__name__
+    query.__doc__ = builder.__doc__
+    return query
+
+
+load_link_shipment = _staged_link(lnk_shipment)
+load_link_customer_address = _staged_link(lnk_customer_address)
+load_link_carrier_service = _staged_link(lnk_carrier_service)
+load_link_shipment_status = _staged_link(lnk_shipment_status)
 
 
 def load_reference_date(spark: SparkSession, sf_dir: str, load_dts=REF_DATE_LOAD_DTS,
