@@ -145,10 +145,18 @@ def status_timeline(events: DataFrame) -> DataFrame:
     ``status_category``, ``is_terminal``, ``status_ts``, ``extract_ts`` and
     ``record_source``.  For one status time the row of the greatest batch
     counts; consecutive rows with one status form one interval, open-ended
-    for the last.  ``opened_dts`` is the batch of the interval's first row and
-    ``closed_dts`` the batch in which its end became known.
+    for the last.  ``opened_dts`` is the first batch that carried the
+    interval's first row with its status (an event sent again later does not
+    move it) and ``closed_dts`` the batch in which its end became known.
+
+    All windows here partition by the shipment or finer, so the events are
+    hash-partitioned by shipment once and every window reuses that layout.
     """
     keyed = events.where(F.col("tracking_number").isNotNull() & F.col("status_code").isNotNull())
+    keyed = keyed.repartition("tracking_number").withColumn(
+        "_seen",
+        F.min("extract_ts").over(Window.partitionBy("tracking_number", "status_ts", "status_code")),
+    )
     point = latest(
         keyed,
         ["tracking_number", "status_ts"],
@@ -165,8 +173,8 @@ def status_timeline(events: DataFrame) -> DataFrame:
         "is_terminal",
         F.col("status_ts").alias("effective_from"),
         F.lead("status_ts").over(w).alias("effective_to"),
-        F.col("extract_ts").alias("opened_dts"),
-        F.greatest(F.col("extract_ts"), F.lead("extract_ts").over(w)).alias("closed_dts"),
+        F.col("_seen").alias("opened_dts"),
+        F.greatest(F.col("_seen"), F.lead("_seen").over(w)).alias("closed_dts"),
         "record_source",
     )
 
