@@ -125,25 +125,25 @@ def lookup_join(
     base rows when joins are chained) or null get a salt from a hash of the
     row, and the lookup rows of hot keys are repeated once per salt, so one
     key's rows are spread over every shuffle partition instead of one task.
-    All other keys keep salt 0.  Adaptive execution may still turn the join
-    into a broadcast when the lookup turns out small.  Lookup columns must
-    not clash with left columns.
+    All other keys keep salt 0.  The hot keys are fetched first (at most
+    ``HOT_KEYS`` values) and tested with an in-set expression; with none, the
+    lookup is joined unchanged and only null keys are spread.  Adaptive
+    execution may still turn the join into a broadcast when the lookup turns
+    out small.  Lookup columns must not clash with left columns.
     """
     salts = _salts(left.sparkSession)
     hot = hot if hot is not None else hot_keys(left, left_key)
-    marks = F.broadcast(hot.select(F.col("_hot"), F.lit(salts).alias("_spread")))
-    spread_lookup = (
-        lookup.join(marks, F.col(lookup_key) == F.col("_hot"), "left")
-        .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_spread"), F.lit(1)) - 1)))
-        .drop("_hot", "_spread")
-        .withColumnRenamed(lookup_key, "_lk")
-    )
+    hot_values = [r["_hot"] for r in hot.collect()]
+    renamed = lookup.withColumnRenamed(lookup_key, "_lk")
+    if hot_values:
+        repeats = F.when(F.col("_lk").isin(hot_values), F.lit(salts)).otherwise(F.lit(1))
+        spread_lookup = renamed.withColumn("_lsalt", F.explode(F.sequence(F.lit(0), repeats - 1)))
+        spread = F.col(left_key).isNull() | F.col(left_key).isin(hot_values)
+    else:
+        spread_lookup = renamed.withColumn("_lsalt", F.lit(0))
+        spread = F.col(left_key).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    marked = left.join(marks, F.col(left_key) == F.col("_hot"), "left")
-    spread = F.col("_spread").isNotNull() | F.col(left_key).isNull()
-    salted = marked.withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))).drop(
-        "_hot", "_spread"
-    )
+    salted = left.withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
     joined = salted.join(
         spread_lookup, (F.col(left_key) == F.col("_lk")) & (F.col("_salt") == F.col("_lsalt")), "left"
     )
