@@ -264,8 +264,7 @@ def write_generated_star(spark: SparkSession, sf_dir: str, location: str, n: int
     feeds = read_feeds(spark, sf_dir)
     wh = Warehouse(spark, location)
     wh.create(STAR_ORDER)
-    for name, df in generated_star(spark, feeds, n, a, c).items():
-        wh.write(df, name, mode="overwrite")
+    wh.write_all(generated_star(spark, feeds, n, a, c), mode="overwrite")
     return wh
 
 

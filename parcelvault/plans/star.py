@@ -77,8 +77,7 @@ def load_star(spark: SparkSession, sf_dir: str, location: str) -> Warehouse:
     """Write the eight star tables and the shipment quarantine; a rerun replaces them."""
     feeds = read_feeds(spark, sf_dir)
     wh = Warehouse(spark, location)
-    for name, df in star_tables(spark, feeds).items():
-        wh.write(df, name, mode="overwrite")
+    wh.write_all(star_tables(spark, feeds), mode="overwrite")
     quarantine = S.rejected_rows(feeds["shipment_feed"])
     quarantine.write.mode("overwrite").parquet(f"{wh.location}/quarantine/shipment_feed")
     return wh

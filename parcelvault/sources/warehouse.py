@@ -8,6 +8,7 @@ are appended to a table their own plan reads.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,26 @@ def job_location(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/parcelvault/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Spark jobs submitted at once by one job step; small tables then run beside
+# large ones instead of waiting for them.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(steps: list, workers: int | None = None) -> None:
+    """Run independent write steps from a few threads; Spark schedules their jobs together.
+
+    Every step is awaited, and the first failure is raised after all finished.
+    """
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers or CONCURRENT_WRITES, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 class Warehouse:
     """The star and vault tables stored under one location."""
 
@@ -52,16 +73,20 @@ class Warehouse:
 
     def create(self, tables: list[str]) -> None:
         """Create empty typed tables, replacing earlier data."""
-        for name in tables:
-            spec = ALL_TABLES[name]
-            self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
-                self.path(name)
-            )
+        run_concurrently([
+            (lambda name=name: self.spark.createDataFrame([], ALL_TABLES[name].schema)
+             .write.mode("overwrite").parquet(self.path(name)))
+            for name in tables
+        ])
 
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Conform rows to the table's declared columns and write them."""
         conform(df, ALL_TABLES[table]).write.mode(mode).parquet(self.path(table))
 
+    def write_all(self, tables: dict[str, DataFrame], mode: str = "append") -> None:
+        """Write several independent tables, their Spark jobs submitted side by side."""
+        run_concurrently([(lambda n=n, df=df: self.write(df, n, mode=mode)) for n, df in tables.items()])
+
     def read(self, table: str) -> DataFrame:
         spec: Table = ALL_TABLES[table]
         return self.spark.read.schema(spec.schema).parquet(self.path(table))
