@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.llm import bpe, mixing, quality_model, relative_parse, simhash
-from parcelvault.llm.tables import documents, saved
+from parcelvault.llm.tables import documents, saved, short_batches
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects."""
+    short_batches(spark)
     return quality_model.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    short_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has."""
+    short_batches(spark)
     return relative_parse.without_repeated_words(docs)
 
 
@@ -34,6 +37,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode them again for inspection."""
+    short_batches(spark)
     return bpe.tokenized(docs)
 
 

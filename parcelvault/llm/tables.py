@@ -31,3 +31,14 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more
     return docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"), F.hash(text).alias("tie"), text.alias("text"), *more
     )
+
+
+#: Texts sent to Python together; Spark's own 10,000 long texts fill a worker's memory.
+BATCH = 2000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Lower the session's limit of rows sent to Python at once to BATCH."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= BATCH:
+        spark.conf.set(name, str(BATCH))
