@@ -228,6 +228,21 @@ def read_timeline(stored: DataFrame) -> DataFrame:
     return latest(stored, ["lnk_shipment_status_hk", "effective_from"], ["load_dts"])
 
 
+def merged_timeline(stored: DataFrame) -> DataFrame:
+    """Status intervals of each shipment from effectivity rows that several loads stored.
+
+    A late row can start an interval earlier or split one, and the rows stored
+    before stay.  So the latest row of each start time counts, a status that
+    continues is one interval, and each ends where the next begins.
+    """
+    starts = latest(stored, ["tracking_number", "effective_from"], ["load_dts", "status_code"])
+    in_order = Window.partitionBy("tracking_number").orderBy("effective_from")
+    changes = starts.withColumn("_prev", F.lag("status_code").over(in_order)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("status_code"))
+    )
+    return changes.withColumn("effective_to", F.lead("effective_from").over(in_order)).drop("_prev")
+
+
 # ------------------------------------------------------------------ reference tables
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import CALENDAR_END, CALENDAR_START, calendar_columns, in_range, key_date
 from parcelvault.sources.feeds import read_feed
+from parcelvault.sources.warehouse import job_location
 
 
 def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
@@ -44,14 +45,19 @@ def dates_outside_calendar(feed: DataFrame, start: dt.date = CALENDAR_START, end
 
 def generate_calendar(spark: SparkSession, sf_dir: str, start: dt.date = CALENDAR_START,
                       end: dt.date = CALENDAR_END) -> DataFrame:
-    """Date dimension rows; the feed's dates outside it are reported separately.
-
-    The report of shipment dates the calendar lacks is ``dates_outside_calendar``
-    over the shipment extract; the returned rows do not depend on it.
-    """
+    """Date dimension rows; dates of the shipment extract that they lack are written as a report."""
+    report_missing_dates(spark, sf_dir, job_location(spark, "calendar"), start, end)
     return calendar(spark, start, end)
 
 
+def report_missing_dates(spark: SparkSession, sf_dir: str, location: str, start: dt.date = CALENDAR_START,
+                         end: dt.date = CALENDAR_END) -> str:
+    """Write the shipment dates outside the calendar under a location; returns the report's path."""
+    path = f"{location}/reports/dates_outside_calendar"
+    dates_outside_calendar(read_feed(spark, sf_dir, "shipment_feed"), start, end).write.mode("overwrite").parquet(path)
+    return path
+
+
 def decode_ship_date_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct ship date key: its date (null if not real), calendar membership, row count."""
     feed = read_feed(spark, sf_dir, "shipment_feed")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,16 @@ def run_concurrently(steps: list, workers: int | None = None) -> None:
         f.result()
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None if nothing is there; any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Warehouse:
     """The star and vault tables stored under one location."""
 
@@ -92,11 +103,7 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except Exception:
-            return False
-        return True
+        return stored_table(self.spark, self.path(table)) is not None
 
     def row_count(self, table: str) -> DataFrame:
         return self.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(
