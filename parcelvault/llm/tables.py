@@ -33,12 +33,15 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more
     )
 
 
-#: Texts sent to Python together; Spark's own 10,000 long texts fill a worker's memory.
-BATCH = 2000
+#: Most rows, and bytes, that Spark sends to Python at once.  Its own 10,000 rows or
+#: 64 MB, held as Python objects, fill a worker's memory.
+BATCH_ROWS, BATCH_BYTES = 2000, 8 << 20
 
 
 def short_batches(spark: SparkSession) -> None:
-    """Lower the session's limit of rows sent to Python at once to BATCH."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name, "10000")) <= BATCH:
-        spark.conf.set(name, str(BATCH))
+    """Lower the session's limits of what is sent to Python at once; lower ones stay."""
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        name = f"spark.sql.execution.arrow.{name}"
+        now = spark.conf.get(name).lower()
+        if not now.removesuffix("b").isdigit() or not 0 < int(now.removesuffix("b")) <= most:
+            spark.conf.set(name, str(most))
