@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from parcelvault.llm.repeats import lists
-from parcelvault.llm.tables import documents
+from parcelvault.llm.tables import documents, short_batches
 
 VOCABULARY = "word_bpe_49k.json"
 #: How the tokenizer file splits printable ASCII in lower case.
@@ -32,7 +32,7 @@ LETTERS = 512
 BLOCK = 128
 NEVER = 1 << 40
 #: Distinct words kept at a time.
-KEPT = 1 << 18
+KEPT = 1 << 17
 
 
 class Codec:
@@ -206,6 +206,8 @@ def tokenized(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document: their number, and digests of the ids and of the decoded text."""
+    short_batches(spark)
+
     def made(ids: tuple[bytes, ...], decoded: tuple[str, ...]) -> list[pa.Array]:
         return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
                 pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded])]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvault.llm.tables import documents
+from parcelvault.llm.tables import documents, short_batches
 
 BUCKETS = 1 << 18
 #: Most labelled rows that a model is fitted on, drawn by a hash of their ids.
@@ -118,6 +118,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, and whether its id is held out from learning."""
+    short_batches(spark)
     docs = documents(spark, sf_dir)
     score = quality_score(spark, trained(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
