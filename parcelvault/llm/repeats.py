@@ -28,8 +28,8 @@ from pyspark.sql.window import Window
 from parcelvault.llm.tables import LAST, keyed, saved
 from parcelvault.llm.winnow import Pieces, RunHashes, mixed, pieces
 
-#: Bytes of text worked on at once.
-SLICE = 1 << 21
+#: Bytes of text worked on at once, in arrays of 64-bit numbers that take many times as much.
+SLICE = 1 << 19
 #: Different pieces at one anchor that one task compares; beyond it they are split into windows.
 GROUP = 512
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from parcelvault.llm.components import components
-from parcelvault.llm.tables import documents, saved
+from parcelvault.llm.tables import LAST, documents, saved
 
 WORDS = 3
 BITS = 2
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t) for t in texts], dtype="int64")
 
-    tie = F.hash(F.coalesce(text_col, F.lit("")))
+    tie = F.xxhash64(F.coalesce(text_col, F.lit("")))
     known = saved(docs.select(F.col(id_col).cast("long").alias("id"), tie.alias("tie"), prints(text_col).alias("print")), "prints")
     least = saved(known.groupBy("print").agg(F.min("id").alias("id")), "prints")
     roots = components(near_fingerprints(least.select("print")))
@@ -164,11 +164,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of docs for each group of near copies: that with the least id, a row without one only if none has."""
-    first = near_duplicates(docs).groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "tie")).alias("first"))
-    first = first.select(F.col("root").alias("_root"), F.col("first.id").alias("_id"), F.col("first.tie").alias("_tie"))
-    kept = docs.join(first, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == F.col("_tie")))
-    return kept.dropDuplicates(["_root"]).select(*docs.columns)
+    """One row of docs for each group of near copies: that with the least id, a row without one only if none has.
+
+    Whole texts are shuffled once: repeated rows meet where the join brings them.
+    """
+    first = near_duplicates(docs).groupBy("root").agg(F.min(F.struct(F.coalesce("id", F.lit(LAST)).alias("id"), "tie")).alias("first"))
+    first = first.select(F.col("first.id").alias("_copy_id"), F.col("first.tie").alias("_copy_tie"))
+    rows = docs.withColumn("_copy_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)))
+    rows = rows.withColumn("_copy_tie", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return rows.join(first, ["_copy_id", "_copy_tie"]).dropDuplicates(["_copy_id", "_copy_tie"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
