@@ -3,9 +3,9 @@
 A few accounts send a large share of all shipments (one marketplace sender
 can hold a tenth of the rows, or more), so a plain shuffle join on the sender
 or address key would put that share into one task.  ``lookup_join`` salts
-the most frequent keys (at most ``HOT_KEYS`` of them, a proven bound): their
-rows are spread over all shuffle partitions and their lookup rows repeated
-once per salt.
+such keys: their rows are spread over all shuffle partitions and their lookup
+rows repeated once per salt.  The short master lists need none of this;
+``join_master`` leaves the choice of the join to Spark.
 """
 
 from __future__ import annotations
@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from parcelvault.functions.keys import business_key_text, normalize
 from parcelvault.operators.dedup import latest
 
-# Most frequent keys handled by broadcast instead of shuffle in a lookup join.
-HOT_KEYS = 1000
-# A key is only treated as hot when it has at least this many rows.
-HOT_KEY_MIN_ROWS = 10_000
-
 
 def latest_lookup(df: DataFrame, key: str, value_cols: dict, tie: str) -> DataFrame:
     """One row per surrogate key from its greatest extract_ts (ties: greatest ``tie``)."""
@@ -64,84 +59,45 @@ def status_lookup(statuses: DataFrame) -> DataFrame:
     )
 
 
-# Lookups with at most this many rows are broadcast outright.
-BROADCAST_ROWS = 1_000_000
-
-
-def join_lookup(
-    left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str, *, rows: int | None = None,
-    max_broadcast_rows: int = BROADCAST_ROWS, hot: DataFrame | None = None,
-) -> DataFrame:
-    """Left join to a lookup with unique keys.
-
-    ``rows`` is the lookup's counted size when the caller has it: up to
-    ``max_broadcast_rows`` the lookup is broadcast outright.  Without a
-    count, or beyond the bound, the hot-key split of ``lookup_join`` is used.
-    """
-    if rows is not None and rows <= max_broadcast_rows:
-        renamed = lookup.withColumnRenamed(lookup_key, "_lk")
-        return left.join(F.broadcast(renamed), F.col(left_key) == F.col("_lk"), "left").drop("_lk")
-    return lookup_join(left, lookup, left_key, lookup_key, hot=hot)
+def join_master(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str) -> DataFrame:
+    """Left join to a master list with unique keys, which Spark broadcasts while its size allows."""
+    renamed = lookup.withColumnRenamed(lookup_key, "_lk")
+    return left.join(renamed, F.col(left_key) == F.col("_lk"), "left").drop("_lk")
 
 
-def counted(lookup: DataFrame) -> int:
-    """Rows of a lookup, counted once so that its broadcast size is known."""
-    return lookup.count()
+def _salts(spark) -> int:
+    """Spread a hot key over as many tasks as a shuffle has partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def hot_keys(rows: DataFrame, key: str, *, limit: int = HOT_KEYS, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """The ``limit`` most frequent non-null values of ``key`` with at least ``min_rows`` rows.
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """For each key column, the values that hold more rows than an average shuffle partition.
 
-    Computed with a partial aggregation, so no task sees all rows of a key;
-    the result has at most ``limit`` rows and is safe to broadcast.
+    With k partitions, fewer than k values of a column can each hold over 1/k
+    of the rows, so the lists are bounded whatever the data.  All columns are
+    counted in one pass, with a partial aggregation: no task sees all rows of a value.
     """
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_hot"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_rows)
-        .orderBy(F.col("_n").desc(), F.col("_hot"))
-        .limit(limit)
-        .select("_hot")
-    )
-
-
-def _salts(spark) -> int:
-    """Spread a hot key over as many tasks as a shuffle has partitions."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("role"), F.col(k).alias("value")) for k in keys]))
+    counts = rows.select(pairs.alias("pair")).groupBy("pair.role", "pair.value").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg((F.sum("n") / len(keys)).alias("total"))  # a single row
+    found = counts.join(F.broadcast(total), F.col("n") * _salts(rows.sparkSession) > F.col("total")).collect()
+    return {k: sorted(r["value"] for r in found if r["role"] == k and r["value"] is not None) for k in keys}
 
 
-def lookup_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    left_key: str,
-    lookup_key: str,
-    *,
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def lookup_join(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str, hot: list) -> DataFrame:
     """Left join of rows to a lookup with unique keys, safe for hot and null keys.
 
-    Rows whose key is hot (see ``hot_keys``; pass ``hot`` computed from the
-    base rows when joins are chained) or null get a salt from a hash of the
-    row, and the lookup rows of hot keys are repeated once per salt, so one
-    key's rows are spread over every shuffle partition instead of one task.
-    All other keys keep salt 0.  The hot keys are fetched first (at most
-    ``HOT_KEYS`` values) and tested with an in-set expression; with none, the
-    lookup is joined unchanged and only null keys are spread.  Adaptive
-    execution may still turn the join into a broadcast when the lookup turns
-    out small.  Lookup columns must not clash with left columns.
+    Rows whose key is in hot (see ``hot_keys``) or null get a salt from a hash
+    of the row, and the lookup rows of hot keys are repeated once per salt, so
+    one key's rows are spread over every shuffle partition instead of one
+    task.  All other keys keep salt 0.  Adaptive execution may still turn the
+    join into a broadcast when the lookup turns out small.  Lookup columns
+    must not clash with left columns.
     """
     salts = _salts(left.sparkSession)
-    hot = hot if hot is not None else hot_keys(left, left_key)
-    hot_values = [r["_hot"] for r in hot.collect()]
-    renamed = lookup.withColumnRenamed(lookup_key, "_lk")
-    if hot_values:
-        repeats = F.when(F.col("_lk").isin(hot_values), F.lit(salts)).otherwise(F.lit(1))
-        spread_lookup = renamed.withColumn("_lsalt", F.explode(F.sequence(F.lit(0), repeats - 1)))
-        spread = F.col(left_key).isNull() | F.col(left_key).isin(hot_values)
-    else:
-        spread_lookup = renamed.withColumn("_lsalt", F.lit(0))
-        spread = F.col(left_key).isNull()
+    repeats = F.when(F.col("_lk").isin(hot), F.lit(salts)).otherwise(F.lit(1)) if hot else F.lit(1)
+    spread_lookup = lookup.withColumnRenamed(lookup_key, "_lk").withColumn("_lsalt", F.explode(F.sequence(F.lit(0), repeats - 1)))
+    spread = F.col(left_key).isNull() | F.col(left_key).isin(hot) if hot else F.col(left_key).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted = left.withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
     joined = salted.join(

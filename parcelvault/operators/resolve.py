@@ -8,7 +8,7 @@ and country.  Staging then adds every hub and link hash key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,11 @@ class Lookups:
     service: DataFrame
     package: DataFrame
     status: DataFrame
-    sizes: dict = field(default_factory=dict)
 
     @classmethod
     def from_feeds(cls, feeds: dict[str, DataFrame]) -> "Lookups":
-        """Lookups of every participant; the master lists are counted once for broadcasting."""
-        lk = cls(
+        """Lookups of every participant."""
+        return cls(
             customer=L.customer_lookup(feeds["customer_feed"]),
             address=L.address_lookup(feeds["address_feed"]).select("address_key", "address_bk"),
             carrier=L.code_lookup(feeds["carrier_master"], "carrier_key", "carrier_code"),
@@ -38,33 +37,40 @@ class Lookups:
             package=L.code_lookup(feeds["package_catalog"], "package_type_key", "package_code"),
             status=L.status_lookup(feeds["status_codes"]).select("status_key", "status_code", "status_category", "is_terminal"),
         )
-        lk.sizes = {n: L.counted(getattr(lk, n)) for n in ("carrier", "service", "package", "status")}
-        return lk
 
 
 def _renamed(df: DataFrame, mapping: dict) -> DataFrame:
     return df.select(*[F.col(k).alias(v) for k, v in mapping.items()])
 
 
+# Keys of the large lookups, which a few busy accounts can dominate.
+WIDE_KEYS = {
+    "customer": ("sender_customer_key", "receiver_customer_key"),
+    "address": ("origin_address_key", "dest_address_key"),
+}
+
+
 def resolve(rows: DataFrame, lk: Lookups, roles: tuple[str, ...] = ("all",)) -> DataFrame:
     """Add business keys of every participant to shipment rows (null when unresolved)."""
     out = rows.withColumn("tracking_number_bk", normalize("tracking_number"))
     want = set(roles)
     every = "all" in want
+    wide = [k for role, keys in WIDE_KEYS.items() if every or role in want for k in keys]
+    hot = L.hot_keys(rows, *wide) if wide else {}
     if every or "customer" in want:
-        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_sk", "customer_id": "sender_id"}), "sender_customer_key", "_sk", hot=L.hot_keys(rows, "sender_customer_key"))
-        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_rk", "customer_id": "receiver_id"}), "receiver_customer_key", "_rk", hot=L.hot_keys(rows, "receiver_customer_key"))
+        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_sk", "customer_id": "sender_id"}), "sender_customer_key", "_sk", hot["sender_customer_key"])
+        out = L.lookup_join(out, _renamed(lk.customer, {"customer_key": "_rk", "customer_id": "receiver_id"}), "receiver_customer_key", "_rk", hot["receiver_customer_key"])
     if every or "address" in want:
-        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_ok", "address_bk": "origin_bk"}), "origin_address_key", "_ok", hot=L.hot_keys(rows, "origin_address_key"))
-        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_dk", "address_bk": "dest_bk"}), "dest_address_key", "_dk", hot=L.hot_keys(rows, "dest_address_key"))
+        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_ok", "address_bk": "origin_bk"}), "origin_address_key", "_ok", hot["origin_address_key"])
+        out = L.lookup_join(out, _renamed(lk.address, {"address_key": "_dk", "address_bk": "dest_bk"}), "dest_address_key", "_dk", hot["dest_address_key"])
     if every or "carrier" in want:
-        out = L.join_lookup(out, _renamed(lk.carrier, {"carrier_key": "_ck", "carrier_code": "carrier_code"}), "carrier_key", "_ck", rows=lk.sizes.get("carrier"))
+        out = L.join_master(out, _renamed(lk.carrier, {"carrier_key": "_ck", "carrier_code": "carrier_code"}), "carrier_key", "_ck")
     if every or "service" in want:
-        out = L.join_lookup(out, _renamed(lk.service, {"service_type_key": "_vk", "service_code": "service_code"}), "service_type_key", "_vk", rows=lk.sizes.get("service"))
+        out = L.join_master(out, _renamed(lk.service, {"service_type_key": "_vk", "service_code": "service_code"}), "service_type_key", "_vk")
     if every or "package" in want:
-        out = L.join_lookup(out, _renamed(lk.package, {"package_type_key": "_pk", "package_code": "package_code"}), "package_type_key", "_pk", rows=lk.sizes.get("package"))
+        out = L.join_master(out, _renamed(lk.package, {"package_type_key": "_pk", "package_code": "package_code"}), "package_type_key", "_pk")
     if every or "status" in want:
-        out = L.join_lookup(out, _renamed(lk.status, {"status_key": "_tk", "status_code": "status_code"}), "status_key", "_tk", rows=lk.sizes.get("status"))
+        out = L.join_master(out, _renamed(lk.status, {"status_key": "_tk", "status_code": "status_code"}), "status_key", "_tk")
     return out
 
 

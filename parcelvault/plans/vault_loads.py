@@ -18,7 +18,7 @@ from parcelvault.functions.dates import CALENDAR_END, CALENDAR_START, key_date
 from parcelvault.functions.keys import business_key_text, hash_key, hex_binary_columns, normalize
 from parcelvault.operators import vault as V
 from parcelvault.operators.dedup import latest
-from parcelvault.operators.lookups import counted, join_lookup, status_lookup
+from parcelvault.operators.lookups import join_master, status_lookup
 from parcelvault.operators.resolve import Lookups, esc, hash_texts, resolve, stage
 from parcelvault.plans.calendar import calendar
 from parcelvault.sources.feeds import read_feeds
@@ -98,11 +98,8 @@ def resolved_shipments(feeds: dict[str, DataFrame], lk: Lookups | None = None) -
     return stage(resolve(feeds["shipment_feed"], lk or Lookups.from_feeds(feeds)))
 
 
-def status_events(feeds: dict[str, DataFrame], rows: int | None = None) -> DataFrame:
-    """Shipment rows with normalised tracking number and resolved status attributes.
-
-    ``rows`` is the counted size of the status lookup, when known.
-    """
+def status_events(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Shipment rows with normalised tracking number and resolved status attributes."""
     st = status_lookup(feeds["status_codes"]).withColumnRenamed("status_key", "_sk")
     shipments = feeds["shipment_feed"].select(
         normalize("tracking_number").alias("tracking_number"),
@@ -111,8 +108,7 @@ def status_events(feeds: dict[str, DataFrame], rows: int | None = None) -> DataF
         "extract_ts",
         "record_source",
     )
-    size = rows if rows is not None else counted(st)
-    return join_lookup(shipments, st, "status_key", "_sk", rows=size)
+    return join_master(shipments, st, "status_key", "_sk")
 
 
 # ------------------------------------------------------------------ per-table loads
@@ -268,15 +264,15 @@ def sat_package_type(feeds, existing=None):
     return _sat(master_rows(feeds["package_catalog"], "package_code", "hub_package_type_hk"), "hub_package_type_hk", PACKAGE_TYPE, existing)
 
 
-def shipment_status_timeline(feeds, status_rows: int | None = None) -> DataFrame:
+def shipment_status_timeline(feeds) -> DataFrame:
     """Status intervals of every shipment, with the link key of each."""
-    tl = V.status_timeline(status_events(feeds, status_rows))
+    tl = V.status_timeline(status_events(feeds))
     return tl.withColumn("lnk_shipment_status_hk", hash_texts(esc("tracking_number"), esc("status_code")))
 
 
-def sat_shipment_status_eff(feeds, status_rows: int | None = None) -> DataFrame:
+def sat_shipment_status_eff(feeds) -> DataFrame:
     """Stored rows of the effectivity satellite: opening and closing rows."""
-    tl = shipment_status_timeline(feeds, status_rows)
+    tl = shipment_status_timeline(feeds)
     return V.effectivity_rows(tl, F.col("lnk_shipment_status_hk"))
 
 
@@ -322,7 +318,7 @@ def vault_rows(spark: SparkSession, feeds: dict[str, DataFrame], staged: DataFra
         "sat_carrier_operations": sat_carrier_operations(feeds),
         "sat_service_type": sat_service_type(feeds),
         "sat_package_type": sat_package_type(feeds),
-        "sat_shipment_status_eff": sat_shipment_status_eff(feeds, lk.sizes.get("status")),
+        "sat_shipment_status_eff": sat_shipment_status_eff(feeds),
     }
 
 

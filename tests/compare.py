@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["shipment_feed", "customer_feed", "address_feed", "carrier_master", "service_catalog",
-          "package_catalog", "status_codes"]
+          "package_catalog", "status_codes", "load_log"]
 
 
 def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
