@@ -56,12 +56,12 @@ def vault_load_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     ])
     log = spark.read.parquet(f"{sf_dir}/load_log.parquet").where(F.col("committed_ts").isNotNull())
     first = log.groupBy("source_table", "extract_ts").agg(F.min("committed_ts").alias("visible_ts"))
-    seconds = (F.col("visible_ts") - F.col("extract_ts")).cast("interval second").cast("decimal(18,6)").cast("double")
-    timed = batches.join(first, ["source_table", "extract_ts"], "left").withColumn("delay", seconds / 3600)
+    seconds = (F.col("visible_ts") - F.col("extract_ts")).cast("interval second").cast("decimal(18,6)")
+    timed = batches.join(first, ["source_table", "extract_ts"], "left").withColumn("delay", seconds)
     waiting = F.col("delay").isNull()
     return timed.groupBy("extract_ts").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(waiting, F.col("n")).otherwise(0)).alias("pending_rows"),
-        (F.sum(F.col("n") * F.col("delay")) / F.sum(F.when(~waiting, F.col("n")))).alias("mean_delay_hours"),
-        F.max("delay").alias("max_delay_hours"),
+        (F.sum(F.col("n") * F.col("delay")).cast("double") / F.sum(F.when(~waiting, F.col("n"))) / 3600).alias("mean_delay_hours"),
+        (F.max("delay").cast("double") / 3600).alias("max_delay_hours"),
     )

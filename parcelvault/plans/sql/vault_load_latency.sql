@@ -9,9 +9,9 @@ WITH r AS (
 ), seen AS (
   SELECT source_table, extract_ts, min(committed_ts) AS visible_ts FROM load_log GROUP BY 1, 2
 ), d AS (
-  SELECT r.extract_ts, date_diff('microsecond', r.extract_ts, visible_ts) / 3.6e9 AS delay
+  SELECT r.extract_ts, date_diff('microsecond', r.extract_ts, visible_ts) AS delay
   FROM r LEFT JOIN seen ON r.t = seen.source_table AND r.extract_ts = seen.extract_ts
 )
 SELECT extract_ts, count(*) AS row_count, count(*) - count(delay) AS pending_rows,
-       avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+       sum(delay) / 1e6 / count(delay) / 3600 AS mean_delay_hours, max(delay) / 1e6 / 3600 AS max_delay_hours
 FROM d GROUP BY 1
