@@ -1,152 +1,146 @@
 """Quality rules: counts of bad signs, and the perplexity of a modified Kneser-Ney model.
 
-Spark counts the runs of four characters of all documents, with characters
-folded into 64 classes, which bounds the model whatever the corpus.  The model
-keeps its runs as sorted keys and looks them up by binary search.  A document
-is kept if its perplexity lies within the band of its language.
+The model is made of all runs of ORDER characters of all documents, each
+counted by the texts that have it; Spark works out their chances as a table.
+Documents are kept in slabs.  A slab asks for the chances of its own runs only,
+so no task holds the whole model.  A document is kept if its perplexity lies
+within the band of its language.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelvault.llm.tables import documents, saved
+from parcelvault.llm.tables import documents, saved, short_batches
 
-ORDER = 4
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
+ORDER = 5
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words
 #: A band reaches this many quartile distances beyond the quartiles of a language's log perplexity, each taken as SPREAD at least.
 REACH = 4.0
 SPREAD = 0.05
-#: Characters worked on at once.
+#: Bytes of text in a slab, and characters worked on at once.
+SLAB = 1 << 24
 SLICE = 1 << 20
 SYMBOLS, SPACES = b"#*$%&|<>", b" \t\n\r\x0b\x0c"
+#: What stands before a text: it starts as a line does.
+START = "\n" * (ORDER - 1)
+MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(ORDER)], np.uint64)
 
 
-def _classes() -> np.ndarray:
-    """Class of each character below 65,536; higher ones are folded onto these.
-
-    0: start of a text, 1: white space, 2: digits, 3 to 28: a to z, 29: capitals, 30 to 44: ASCII marks, 45 to 63: all others.
-    """
-    code = np.arange(1 << 16)
-    out = 45 + code % 19
-    out[:128] = 30 + np.arange(128) % 15
-    out[[9, 10, 11, 12, 13, 32]] = 1
-    out[48:58], out[65:91], out[97:123] = 2, 29, np.arange(3, 29)
-    return out.astype(np.uint32)
-
-
-CLASS = _classes()
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def runs(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first text, text after the last, keys of the run that ends at each character, texts' lengths), a slice at a time."""
+def runs(texts: list[str]) -> Iterator[tuple[int, np.ndarray, str, np.ndarray, np.ndarray]]:
+    """(first text, texts' lengths, joined texts, where the run that ends at each character starts, its key), a slice at a time."""
     first = 0
     while first < len(texts):
         last, size = first, 0
         while last < len(texts) and (last == first or size + len(texts[last]) <= SLICE):
             size += len(texts[last])
             last += 1
-        codes = np.frombuffer("".join(texts[first:last]).encode("utf-32-le", "surrogatepass"), "<u4")
         lengths = np.array([len(t) for t in texts[first:last]])
-        at = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # place in the text
-        classes = CLASS[codes & 0xFFFF]
-        keys = classes.copy()
-        for back in range(1, ORDER):
-            earlier = np.zeros_like(classes)
-            earlier[back:] = classes[:-back] if len(classes) > back else classes[:0]
-            earlier[at < back] = 0
-            keys |= earlier << np.uint32(CLASS_BITS * back)
-        yield first, last, keys, lengths
+        joined = "".join(START + t for t in texts[first:last])
+        codes = code_points(joined)
+        starts = np.arange(size) + np.repeat(np.arange(len(lengths)) * len(START), lengths)
+        keys = np.zeros(size, np.uint64)
+        for k in range(ORDER):
+            keys += codes[starts + k] * MIX[k]
+        yield first, lengths, joined, starts, keys
         first = last
 
 
-class Level(NamedTuple):
-    """Seen runs of one length, and what their contexts leave to shorter ones."""
-
-    keys: np.ndarray
-    chance: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
-
-
-def level(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> Level:
-    """Interpolated modified Kneser-Ney chances of sorted runs; shorter: chances of their last characters."""
-    n = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
-    y = n[0] / (n[0] + 2 * n[1])
-    discounts = np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.05, [1, 0.95, 1.95, 2.95])
-    discounts[0] = 0
-    cut = discounts[np.minimum(counts, 3)]
-    contexts, at = np.unique(keys >> CLASS_BITS, return_inverse=True)
-    total = np.bincount(at, counts)
-    left = np.bincount(at, cut) / total
-    return Level(keys, (counts - cut) / total[at] + left[at] * shorter, contexts, left)
-
-
-class LanguageModel:
-    """Chances of runs of ORDER characters, from their counts."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        tables = [(keys, counts)]
-        for order in range(ORDER - 1, 0, -1):  # how many characters stand before each shorter run
-            tables.append(np.unique(tables[-1][0] & np.uint32((1 << CLASS_BITS * order) - 1), return_counts=True))
-        self.levels: list[Level] = []
-        for order, (k, c) in enumerate(reversed(tables), 1):
-            self.levels.append(level(k, c, self.chances(k & np.uint32((1 << CLASS_BITS * (order - 1)) - 1), order - 1)))
-
-    def chances(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        if not order:
-            return np.full(len(keys), 1 / CLASSES)
-        known = self.levels[order - 1]
-        if not len(known.keys):
-            return np.full(len(keys), 1 / CLASSES)
-        at = np.minimum(np.searchsorted(known.keys, keys), len(known.keys) - 1)
-        out = known.chance[at]
-        new = np.flatnonzero(known.keys[at] != keys)
-        if len(new):
-            rest = keys[new]
-            context = rest >> CLASS_BITS
-            at = np.minimum(np.searchsorted(known.contexts, context), len(known.contexts) - 1)
-            left = np.where(known.contexts[at] == context, known.left[at], 1.0)
-            out[new] = left * self.chances(rest & np.uint32((1 << CLASS_BITS * (order - 1)) - 1), order - 1)
-        return out
-
-    def log_perplexities(self, texts: list[str]) -> np.ndarray:
-        """Mean negative log chance of a text's characters; 0 for an empty text."""
-        out = np.zeros(len(texts))
-        for first, last, keys, lengths in runs(texts):
-            sums = np.r_[0, np.cumsum(np.log(self.chances(keys)))]
-            ends = np.cumsum(lengths)
-            out[first:last] = (sums[ends - lengths] - sums[ends]) / np.maximum(lengths, 1)
-        return out
-
-
-def counted_model(docs: DataFrame) -> LanguageModel:
-    """The model of all texts; its counts number at most CLASSES ** ORDER."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CLASS_BITS * ORDER, np.int64)
-        for batch in batches:
-            for _, _, keys, _ in runs([t or "" for t in batch.column(0).to_pylist()]):
-                found, n = np.unique(keys, return_counts=True)
-                total[found] += n
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["run", "n"])
-
-    found = docs.select("text").mapInArrow(count, "run int, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    keys, counts = found["run"].to_numpy().astype(np.uint32), found["n"].to_numpy()
+def in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the slab of each row."""
+    task, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        size = int(ends[-1]) if len(ends) else size
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + ends // SLAB)], [*batch.schema.names, "slab"])
+
+
+def runs_of_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(slab, run, texts): how many texts of a slab have each run.  Parts of a slab may come apart."""
+    now, known = None, None
+
+    def done() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(known), now)), pa.array(known["run"], pa.string()), pa.array(known["texts"])], ["slab", "run", "texts"])
+
+    for batch in batches:
+        slabs, texts = batch["slab"].to_numpy(), [t or "" for t in batch["text"].to_pylist()]
+        cuts = [0, *(np.flatnonzero(np.diff(slabs)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if known is not None and slabs[start] != now:
+                yield done()
+                known = None
+            now = slabs[start]
+            for _, lengths, joined, starts, keys in runs(texts[start:end]):
+                code, unique = pd.factorize(keys)
+                each = pd.unique(code * len(lengths) + np.repeat(np.arange(len(lengths)), lengths))
+                place = np.zeros(len(unique), np.int64)
+                place[code] = starts
+                found = pd.DataFrame({"run": [joined[p : p + ORDER] for p in place.tolist()], "texts": np.bincount(each // len(lengths), minlength=len(unique))}, unique)
+                if known is not None:
+                    found = pd.concat([known, found])
+                    found = found[~found.index.duplicated()][["run"]].assign(texts=found.groupby(level=0)["texts"].sum())
+                known = found
+    if known is not None:
+        yield done()
+
+
+def chances(found: DataFrame) -> DataFrame:
+    """(run, chance) of all runs found: interpolated modified Kneser-Ney chances of their last characters.
+
+    A run counts by the texts that have it besides one, so that what a single
+    text has tells nothing about that text.  Shorter runs count by the
+    characters seen before them.
+    """
+    levels = [saved(found.groupBy("run").agg((F.sum("texts") - 1).alias("n")), "runs")]
+    for _ in range(ORDER - 1):
+        levels.append(saved(levels[-1].groupBy(F.expr("substring(run, 2)").alias("run")).agg(F.count_if(F.col("n") > 0).alias("n")), "runs"))
+    shorter = None
+    for length, level in enumerate(reversed(levels), 1):
+        *n, size = level.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)), F.count(F.lit(1))).first()
+        n = [max(1, v) for v in n]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.05, [0.95, 1.95, 2.95]).tolist()
+        cut = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+        context = Window.partitionBy(F.substring("run", 1, length - 1))
+        level = level.select("run", (F.col("n") - cut).alias("own"), F.sum("n").over(context).alias("total"), F.sum(cut).over(context).alias("left"))
+        if shorter is None:
+            level = level.withColumn("less", F.lit(1 / max(1, size)))
+        else:
+            level = level.join(shorter.select(F.col("run").alias("end"), F.col("chance").alias("less")), F.expr("substring(run, 2)") == F.col("end"))
+        chance = F.when(F.col("total") > 0, (F.col("own") + F.col("left") * F.col("less")) / F.col("total")).otherwise(F.col("less"))
+        shorter = saved(level.select("run", chance.alias("chance")), "chances")
+    return shorter
+
+
+def log_perplexities(texts: list[str], known: list[str], chance: np.ndarray) -> np.ndarray:
+    """Mean negative log chance of a text's characters; 0 for an empty text.  All runs of the texts are known."""
+    out = np.zeros(len(texts))
+    keys = (code_points("".join(known)).reshape(-1, ORDER) * MIX).sum(axis=1, dtype=np.uint64)
     order = np.argsort(keys)
-    return LanguageModel(keys[order], counts[order])
+    keys, logs = keys[order], np.log(chance[order])
+    for first, lengths, _, _, found in runs(texts):
+        if len(found):
+            code, unique = pd.factorize(found)
+            sums = np.r_[0, np.cumsum(logs[np.searchsorted(keys, unique)][code])]
+            ends = np.cumsum(lengths)
+            out[first : first + len(lengths)] = (sums[ends - lengths] - sums[ends]) / np.maximum(lengths, 1)
+    return out
 
 
 def signs(text: str) -> tuple[int, int, int, int, int]:
@@ -172,17 +166,22 @@ def judged(docs: DataFrame) -> DataFrame:
     A null text has no words.  Texts with few words or many repeated ones fail
     at once; the bands are drawn from all others, for rows without a language too.
     """
-    model = docs.sparkSession.sparkContext.broadcast(counted_model(docs))  # at most CLASSES ** ORDER runs
-
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
-    def measure(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = model.value
-        for column in columns:
-            texts = [t or "" for t in column]
-            found = pd.DataFrame([signs(t) for t in texts], columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
-            yield found.assign(log_perplexity=own.log_perplexities(texts))
-
-    found = docs.select("doc_id", F.col("lang").alias("_lang"), measure("text").alias("m")).select("doc_id", "_lang", "m.*")
+    short_batches(docs.sparkSession)
+    docs = docs.select("doc_id", F.col("lang").alias("_lang"), "text")
+    slabs = saved(docs.mapInArrow(in_slabs, docs.withColumn("slab", F.lit(0).cast("long")).schema), "slabs")
+    found = saved(slabs.select("slab", "text").mapInArrow(runs_of_slabs, "slab long, run string, texts long"), "runs")
+    asked = found.select("slab", "run").join(chances(found), "run")
+
+    def measure(own: pa.Table, known: pa.Table) -> pa.Table:
+        texts = [t or "" for t in own["text"].to_pylist()]
+        columns = [pa.array(c, pa.int64()) for c in np.array([signs(t) for t in texts], np.int64).reshape(-1, 5).T]
+        perplexity = log_perplexities(texts, known["run"].to_pylist(), known["chance"].to_numpy())
+        return pa.table([own["doc_id"], own["_lang"], *columns, pa.array(perplexity)], names=names)
+
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["doc_id", "_lang", *counts, "log_perplexity"]
+    schema = slabs.select("doc_id", "_lang", *(F.lit(0).cast("long").alias(c) for c in counts), F.lit(0.0).alias("log_perplexity")).schema
+    found = slabs.groupBy("slab").cogroup(asked.groupBy("slab")).applyInArrow(measure, schema)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     found = saved(found.withColumn("base_failed", failed), "rules")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from rows import DOCUMENTS, odd_rows
 from xxhash import xxh64_intdigest
 
@@ -202,12 +203,41 @@ def test_rules_count_signs(spark, docs, rows, none):
     assert text_rules.judged(none).count() == 0
 
 
-def test_language_model_is_a_distribution(docs):
-    """Chances of all characters after any context sum to one, seen or not."""
-    model = text_rules.counted_model(docs)
-    for context in (0, 3 << 12 | 4 << 6 | 5, 63 << 12 | 62 << 6 | 61):
-        keys = (np.uint32(context << 6) | np.arange(64, dtype=np.uint32)).astype(np.uint32)
-        assert abs(model.chances(keys).sum() - 1) < 1e-6
+def test_language_model_is_a_distribution(spark, docs, rows):
+    """Chances equal those of a plain model, and those of all characters after any context sum to one, seen or not."""
+    order = text_rules.ORDER
+    texts = [text_rules.START + (r[1] or "") for r in rows]
+    levels = [Counter(run for t in texts for run in {t[k : k + order] for k in range(len(t) - order + 1)})]
+    levels[0] = {run: n - 1 for run, n in levels[0].items()}
+    for _ in range(order - 1):
+        shorter = Counter()
+        for run, n in levels[-1].items():
+            shorter[run[1:]] += n > 0
+        levels.append(shorter)
+    levels = {len(next(iter(level))): level for level in levels}
+    cuts, followers = {}, {}
+    for length, level in levels.items():
+        n = [max(1, sum(v == k for v in level.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts[length] = [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05 if k > 1 else 0.95) for k in (1, 2, 3))]
+        for run, v in level.items():
+            followers.setdefault(run[:-1], []).append(v)
+
+    def chance(run):
+        if not run:
+            return 1 / len(levels[1])
+        n, seen, cut = levels[len(run)].get(run, 0), followers.get(run[:-1], []), cuts[len(run)]
+        if not sum(seen):
+            return chance(run[1:])
+        return (n - cut[min(n, 3)] + sum(cut[min(v, 3)] for v in seen) * chance(run[1:])) / sum(seen)
+
+    found = docs.select(F.lit(0).cast("long").alias("slab"), "text").mapInArrow(text_rules.runs_of_slabs, "slab long, run string, texts long")
+    got = {r["run"]: r["chance"] for r in text_rules.chances(found).collect()}
+    assert got.keys() == levels[order].keys()
+    some = sorted(got)[:: len(got) // 500 + 1]
+    assert np.allclose([got[run] for run in some], [chance(run) for run in some])
+    for context in (some[0][:-1], some[-1][:-1], some[len(some) // 2][:-1], "q" * (order - 1)):
+        assert abs(sum(chance(context + c) for c in levels[1]) - 1) < 1e-6
 
 
 def test_perplexity_rejects_noise_and_keeps_prose(spark, small):
@@ -233,8 +263,6 @@ def test_licences(spark, none):
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.": ["Apache-2.0"],
         "The driver's license was released under the table.": [], "": [], None: [],
     }
-    from pyspark.sql import functions as F
-
     table = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
     got = table.select("text", licences.licences(licences.licence_sentences(F.col("text"))).alias("found")).collect()
     assert {r["text"]: r["found"] for r in got} == cases
@@ -242,8 +270,6 @@ def test_licences(spark, none):
 
 
 def test_every_known_sentence_is_found(spark):
-    from pyspark.sql import functions as F
-
     table = spark.createDataFrame([(k, s.capitalize() + ".") for k, s in licences.SENTENCES.items()], "name string, text string")
     assert all([r["name"]] == r["found"] for r in table.select("name", licences.licence_sentences(F.col("text")).alias("found")).collect())
 
