@@ -25,9 +25,8 @@ from parcelvault.llm.tables import documents, saved, short_batches
 ORDER = 5
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words
-#: A band reaches this many quartile distances beyond the quartiles of a language's log perplexity, each taken as SPREAD at least.
-REACH = 4.0
-SPREAD = 0.05
+#: A band reaches this many quartile distances beyond the quartiles of a language's log perplexity.
+REACH = 2.0
 #: Bytes of text in a slab, and characters worked on at once.
 SLAB = 1 << 24
 SLICE = 1 << 20
@@ -186,7 +185,7 @@ def judged(docs: DataFrame) -> DataFrame:
     found = saved(found.withColumn("base_failed", failed), "rules")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
     bands = found.where("not base_failed").groupBy(F.col("_lang").alias("of")).agg(quartiles.alias("q"))
-    reach = REACH * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(SPREAD))
+    reach = REACH * (F.col("q")[1] - F.col("q")[0])
     bands = bands.select("of", (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
     found = found.join(bands, F.col("_lang").eqNullSafe(F.col("of")), "left")
     kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower"), F.col("upper"))

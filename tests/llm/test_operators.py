@@ -241,17 +241,27 @@ def test_language_model_is_a_distribution(spark, docs, rows):
 
 
 def test_perplexity_rejects_noise_and_keeps_prose(spark, small):
-    """Random marks, made up for the test, fall out of the band of otherwise ordinary documents."""
+    """Random marks and random capitals, made up for the test, fall out of the band of otherwise ordinary documents."""
     import random
 
     plain = text_rules.documents(spark, os.path.join(os.path.dirname(small), "sf0.01")).select("doc_id", "text", "lang").where("lang = 'en'")
     rng = random.Random(0)
-    noise = [(10**6 + k, " ".join("".join(rng.choices("qxzj0#]9{Q", k=5)) for _ in range(200)), "en") for k in range(5)]
+    noise = [(10**6 + k, " ".join("".join(rng.choices(letters, k=5)) for _ in range(200)), "en")
+             for k, letters in enumerate(["qxzj0#]9{Q"] * 5 + ["ABCDEFGHIJKLMNOPQRSTUVWXYZ"] * 5 + ["\u0430\u0431\u0432\u0433\u0434\u0435\u0436\u0437\u0438\u043a"] * 5)]
     got = text_rules.judged(plain.unionByName(spark.createDataFrame(noise, plain.schema))).where("not base_failed").collect()
     assert not any(r["kept"] for r in got if r["doc_id"] >= 10**6)
     assert np.mean([r["kept"] for r in got if r["doc_id"] < 10**6]) > 0.85
 
 
+def test_rules_part_labelled_documents(spark, small):
+    """Most documents of 50 words or more that are labelled bad go, and few of the good ones."""
+    folder = os.path.join(os.path.dirname(small), "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    got = text_rules.document_rules(spark, folder).where("n_words >= 50").join(labels, "doc_id").collect()
+    kept = {q: np.mean([r["kept"] for r in got if r["quality"] == q]) for q in (0, 1)}
+    assert kept[0] < 0.4 and kept[1] > 0.93, kept
+
+
 def test_licences(spark, none):
     """Sentences are known in any case and spacing; rules need theirs in order."""
     cases = {
