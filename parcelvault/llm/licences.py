@@ -1,12 +1,13 @@
 """Licence recognition: known licence sentences, and rules over their order.
 
-A text is cut into sentences, which are normalised and looked up among known
-licence sentences.  What is left of a document is a short sequence of
+Known licence sentences are searched in a text whatever its case, line breaks
+and comment marks.  What is left of a document is a short sequence of
 identifiers; each licence is a rule that such a sequence matches in order.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,18 @@ SENTENCES = {
     "apache-grant": "licensed under the apache license version 2.0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
+    "apache-text": "apache license version 2.0 january 2004",
     "apache-spdx": "spdx license identifier apache 2.0",
     "mit-named": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-title": "the mit license",
+    "mit-short-title": "mit license",
+    "mit-long-title": "the mit license mit",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+                 "files the software to deal in the software without restriction",
     "mit-spdx": "spdx license identifier mit",
     "gpl3-work": "this work is licensed under the gnu general public license version 3",
+    "gpl3-text": "gnu general public license version 3 29 june 2007",
     "gpl3-spdx": "spdx license identifier gpl 3.0 or later",
     "gpl3-only-spdx": "spdx license identifier gpl 3.0 only",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
@@ -37,31 +44,50 @@ SENTENCES = {
     "bsd3-spdx": "spdx license identifier bsd 3 clause",
     "bsd2-spdx": "spdx license identifier bsd 2 clause",
     "cc-by-nc-4": "licensed under cc by nc 4.0",
+    "cc-by-nc-4-text": "creative commons attribution noncommercial 4.0 international public license",
     "cc-by-nc-4-work": "this work is licensed under a creative commons attribution noncommercial 4.0 international license",
     "cc-by-4": "licensed under cc by 4.0",
+    "cc-by-4-text": "creative commons attribution 4.0 international public license",
     "cc-by-4-work": "this work is licensed under a creative commons attribution 4.0 international license",
     "cc-by-sa-4": "licensed under cc by sa 4.0",
+    "cc-by-sa-4-text": "creative commons attribution sharealike 4.0 international public license",
     "cc-by-sa-4-work": "this work is licensed under a creative commons attribution sharealike 4.0 international license",
     "mpl2-terms": "this source code form is subject to the terms of the mozilla public license v 2.0",
+    "mpl2-text": "mozilla public license version 2.0",
     "mpl2-spdx": "spdx license identifier mpl 2.0",
     "reserved": "all rights reserved",
 }
 
 #: Licence, and the identifiers that name it: any of the alternatives, each a sequence that occurs in this order.
 RULES = {
-    "Apache-2.0": [["apache-named"], ["apache-grant", "apache-use"], ["apache-spdx"]],
-    "MIT": [["mit-named"], ["mit-licensed"], ["mit-title"], ["mit-spdx"]],
-    "GPL-3.0": [["gpl3-work"], ["gpl-free", "gpl-hope"], ["gpl3-spdx"], ["gpl3-only-spdx"]],
+    "Apache-2.0": [["apache-named"], ["apache-grant", "apache-use"], ["apache-text"], ["apache-spdx"]],
+    "MIT": [["mit-named"], ["mit-licensed"], ["mit-title"], ["mit-short-title"], ["mit-long-title"], ["mit-grant"], ["mit-spdx"]],
+    "GPL-3.0": [["gpl3-work"], ["gpl-free", "gpl-hope"], ["gpl3-text"], ["gpl3-spdx"], ["gpl3-only-spdx"]],
     "BSD": [["bsd-redistribute"], ["bsd3-spdx"], ["bsd2-spdx"]],
-    "CC-BY-NC-4.0": [["cc-by-nc-4"], ["cc-by-nc-4-work"]],
-    "CC-BY-4.0": [["cc-by-4"], ["cc-by-4-work"]],
-    "CC-BY-SA-4.0": [["cc-by-sa-4"], ["cc-by-sa-4-work"]],
-    "MPL-2.0": [["mpl2-terms"], ["mpl2-spdx"]],
+    "CC-BY-NC-4.0": [["cc-by-nc-4"], ["cc-by-nc-4-work"], ["cc-by-nc-4-text"]],
+    "CC-BY-4.0": [["cc-by-4"], ["cc-by-4-work"], ["cc-by-4-text"]],
+    "CC-BY-SA-4.0": [["cc-by-sa-4"], ["cc-by-sa-4-work"], ["cc-by-sa-4-text"]],
+    "MPL-2.0": [["mpl2-terms"], ["mpl2-text"], ["mpl2-spdx"]],
     "all-rights-reserved": [["reserved"]],
 }
 
-#: A sentence ends at a line's end, or at a mark that white space follows.
-END = r"[.!?;]*(?:\n|\r|[.!?;][ \t]+)|[.!?;]+$"
+#: Names that prose mentions too: they count only as a whole line or sentence.
+TITLES = {"mit-title", "mit-short-title", "mit-long-title", "mpl2-text"}
+
+
+def _pattern() -> str:
+    """Any known sentence in lower case, the longest first, with any marks and line breaks between its words."""
+    def words(names: set[str]) -> str:
+        found = sorted((SENTENCES[name] for name in names), key=len, reverse=True)
+        return "|".join(r"[^\p{L}\p{N}]++".join(map(re.escape, s.split())) for s in found)
+
+    end = r"(?![\p{L}\p{N}]|[-.+][\p{L}\p{N}])"
+    inside = rf"(?<![\p{{L}}\p{{N}}])(?<!\bnot\s{{1,3}})(?:{words(SENTENCES.keys() - TITLES)}){end}"
+    alone = rf"(?:^|[.!?;][ \t]+)[^\p{{L}}\p{{N}}\r\n]*+(?:{words(TITLES)})(?=[^\p{{L}}\p{{N}}\r\n]*(?:$|[.!?;]\s))"
+    return f"(?m)(?:{inside}|{alone})"
+
+
+PATTERN = _pattern()
 
 
 def normalised(sentence: Column) -> Column:
@@ -72,11 +98,12 @@ def normalised(sentence: Column) -> Column:
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order; none for a null text.
 
-    Only sentences with one of the words that every known one has are normalised.
+    Only texts with one of the words that every known sentence has are searched.
     """
     known = F.create_map(*chain.from_iterable((F.lit(s), F.lit(name)) for name, s in SENTENCES.items()))
-    telling = F.filter(F.split(F.coalesce(text, F.lit("")), END), lambda s: s.rlike("(?i)licen[sc]e|redistribut|warranty|reserved|under cc"))
-    return F.filter(F.transform(telling, lambda s: F.element_at(known, normalised(s))), lambda name: name.isNotNull())
+    telling = F.when(text.rlike("(?i)licen[sc]e|redistribut|warranty|reserved|under cc|hereby"), F.lower(text))
+    found = F.regexp_extract_all(F.coalesce(telling, F.lit("")), F.lit(PATTERN), F.lit(0))
+    return F.filter(F.transform(found, lambda s: F.element_at(known, normalised(s))), lambda name: name.isNotNull())
 
 
 def licences(sentences: Column) -> Column:

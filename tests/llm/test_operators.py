@@ -279,6 +279,43 @@ def test_licences(spark, none):
     assert none.select(licences.licence_sentences(F.col("text"))).count() == 0
 
 
+def test_wrapped_licence_texts(spark):
+    """Headers and licence files as they stand in source trees, wrapped and behind comment marks."""
+    cases = {
+        """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.""": ["GPL-3.0"],
+        """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""": ["MIT"],
+        """/*
+ * Copyright (c) 2020, The Authors
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */""": ["BSD", "all-rights-reserved"],
+        """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this""": ["MPL-2.0"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "We compared the MIT License with others.": [],
+    }
+    table = spark.createDataFrame([(text,) for text in cases], "text string")
+    got = table.select("text", licences.licences(licences.licence_sentences(F.col("text"))).alias("found")).collect()
+    assert {r["text"]: r["found"] for r in got} == cases
+
+
 def test_every_known_sentence_is_found(spark):
     table = spark.createDataFrame([(k, s.capitalize() + ".") for k, s in licences.SENTENCES.items()], "name string, text string")
     assert all([r["name"]] == r["found"] for r in table.select("name", licences.licence_sentences(F.col("text")).alias("found")).collect())
