@@ -26,7 +26,7 @@ RECALL = 0.995
 SAMPLE = 4096
 CELL = 512
 MOST_CODES = 64
-#: Stored vectors of a cell that one task compares with those that look there.
+#: About how many stored vectors of a cell one task compares with as many that look there.
 BLOCK = 4096
 
 
@@ -81,18 +81,19 @@ def indexed(sample: np.ndarray, codes: int, similarity: float, recall: float) ->
 
 
 def close_vectors(found: pd.DataFrame, index: Index, similarity: float) -> pd.DataFrame:
-    """Links among the vectors that are stored in a cell's block or look there: (node, links, root)."""
+    """Links between the stored and the looking vectors of a cell's block: (node, links, root)."""
     own = found[found["stored"]]
-    if own.empty:
+    lookers = np.flatnonzero(found["looking"])
+    if own.empty or not len(lookers):
         return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
-    x, y = unit(np.stack(found["vector"])), unit(np.stack(own["vector"]))
+    x, y = unit(np.stack(found["vector"].iloc[lookers])), unit(np.stack(own["vector"]))
     stored, cell = np.flatnonzero(found["stored"]), int(found["cell"].iloc[0])
     homes, copies = found["home"].to_numpy(), found["copies"].to_numpy()
     nodes, looks = found["node"].to_numpy(), index.cells(y)
     links, a_all, b_all = np.zeros(len(found), np.int64), [], []
     for k in range(0, len(x), BLOCK // 4):
         a, b = np.nonzero(x[k : k + BLOCK // 4] @ y.T >= similarity)
-        a = a + k
+        a = lookers[a + k]
         own_home = homes[a] == cell
         # A pair of one cell counts once; one that meets in both cells counts in the smaller.
         once = np.where(own_home, nodes[a] < nodes[stored[b]], True)
@@ -159,12 +160,25 @@ def _linked(nodes: DataFrame, count: int, similarity: float, recall: float) -> D
         return pd.Series(list(index.cells(unit(np.stack(found))).astype(np.int32)))
 
     placed = saved(nodes.select("node", "label", "copies", "vector", looks("vector").alias("looks")).withColumn("home", F.col("looks")[0]), "vectors")
-    # Very full cells are cut into blocks; all that look there look into each.
-    sizes = placed.groupBy("label", F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = placed.withColumn("cell", F.explode("looks")).drop("looks").join(sizes, ["label", "cell"])
-    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumn("stored", (F.col("home") == F.col("cell")) & (F.pmod("node", "blocks") == F.col("block")))
-    return placed.groupBy("label", "cell", "block").applyInPandas(lambda f: close_vectors(f, index, similarity), "node long, links long, root long")
+    return in_blocks(placed).groupBy("label", "cell", "block", "view").applyInPandas(lambda f: close_vectors(f, index, similarity), "node long, links long, root long")
+
+
+def in_blocks(placed: DataFrame) -> DataFrame:
+    """Deal the vectors of each cell to pairs of a block of stored and a view of looking ones.
+
+    Each stored vector meets each looking one in one pair.
+    """
+    placed = placed.withColumn("cell", F.explode("looks")).drop("looks")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = placed.groupBy("label", "cell").agg(blocks(F.count_if(F.col("home") == F.col("cell"))).alias("blocks"), blocks(F.count(F.lit(1))).alias("views"))
+    placed = placed.join(sizes.where("blocks > 0"), ["label", "cell"])
+    placed = placed.withColumn("own_block", F.when(F.col("home") == F.col("cell"), F.pmod("node", "blocks"))).withColumn("own_view", F.pmod("node", "views"))
+    pairs = F.expr("""array_union(
+        transform(sequence(0, blocks - 1), b -> struct(cast(b as long) as block, own_view as view)),
+        if(own_block is null, array(), transform(sequence(0, views - 1), v -> struct(own_block as block, cast(v as long) as view))))""")
+    placed = placed.withColumn("pair", F.explode(pairs)).select("*", "pair.*")
+    return placed.withColumn("stored", F.coalesce(F.col("own_block") == F.col("block"), F.lit(False))).withColumn(
+        "looking", F.col("own_view") == F.col("view")).drop("pair", "own_block", "own_view", "blocks", "views")
 
 
 def vector_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -188,6 +188,19 @@ def test_vector_links_equal_brute_force(spark, cell, monkeypatch):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_full_cells_are_dealt_in_blocks(spark, monkeypatch):
+    """No task gets a whole cell, and each stored vector meets each looking one once."""
+    monkeypatch.setattr(embeddings, "BLOCK", 64)
+    table = spark.range(600).select(F.xxhash64("id").alias("node"), F.lit(1).alias("label"), F.when(F.col("id") < 300, F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.lit(1), F.lit(0))).alias("looks")).withColumn("home", F.col("looks")[0])
+    groups = {}
+    for r in embeddings.in_blocks(table).collect():
+        groups.setdefault((r["cell"], r["block"], r["view"]), []).append(r)
+    assert max(map(len, groups.values())) < 4 * 64
+    met = Counter((cell, a["node"], b["node"]) for (cell, _, _), own in groups.items() for a in own if a["stored"] for b in own if b["looking"])
+    assert len(met) == 2 * 300 * 600 and set(met.values()) == {1}
+
+
 def test_rules_count_signs(spark, docs, rows, none):
     got = Counter(tuple(r)[:7] for r in text_rules.judged(docs).collect())
     want = Counter()
