@@ -8,6 +8,8 @@ with the next BITS bits of their own rows only.
 
 The first bits hash the id and the text.  Rows that no such bit can part, as
 they are the same, go on with bits that hash their place in the input.
+
+Whole rows are then moved into their shards, a folder each.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.llm.tables import documents, saved
+from parcelvault.sources.warehouse import job_location
 
 #: Bytes of text in a shard.
 LIMIT = 1 << 26
@@ -39,14 +42,14 @@ def directory(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def sharded(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """(doc_id, bytes, shard, depth, shard_bytes) for every row of docs.
+    """The rows of docs, read from the shards they were written to, with (bytes, shard, depth, shard_bytes).
 
     shard: the hash bits that name it, empty if all rows fit one.  A null text
     has no bytes.  A row over the limit gets a shard of its own; all other
     shards keep to it, whatever repeats.  No rows give no shards.
     """
     rows = docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.xxhash64("doc_id", "text").alias("content"),
+        "*", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.xxhash64("doc_id", "text").alias("content"),
         F.xxhash64(F.monotonically_increasing_id()).alias("place"), F.lit("").alias("shard"))
     rows, done = saved(rows, "shards"), []
     for k in range(2 * ROUNDS):
@@ -56,14 +59,22 @@ def sharded(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
         named = F.lpad(F.bin("cell"), BITS, "0")
         rows = rows.join(shards, (F.col("shard") == F.col("of")) & (F.col("cell") == F.col("in"))).drop("of", "in")
         done.append(rows.where(F.col("depth").isNotNull()).select(
-            "doc_id", "bytes", F.concat("shard", named.substr(F.lit(1), F.col("depth"))).alias("shard"),
+            *docs.columns, "bytes", F.concat("shard", named.substr(F.lit(1), F.col("depth"))).alias("shard"),
             (F.col("depth") + BITS * k).alias("depth"), "shard_bytes"))
         if shards.where(F.col("depth").isNull()).isEmpty():
             break
         rows = rows.where(F.col("depth").isNull()).withColumn("shard", F.concat("shard", named)).drop("cell", "depth", "shard_bytes")
-    return reduce(DataFrame.unionByName, done)
+    return written(reduce(DataFrame.unionByName, done))
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Write each shard to a folder of its own, named by its bits, and read all back."""
+    path = job_location(rows.sparkSession, "shards")
+    rows = rows.withColumn("folder", F.concat(F.lit("shard-"), "shard"))
+    rows.repartition("folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("folder")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard of every document, of at most 64 MiB of text each."""
-    return sharded(documents(spark, sf_dir))
+    return sharded(documents(spark, sf_dir)).select("doc_id", "bytes", "shard", "depth", "shard_bytes")

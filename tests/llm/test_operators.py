@@ -162,6 +162,14 @@ def test_shards_keep_to_their_limit(spark, docs, rows, none):
     assert sharding.sharded(none).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, docs, rows):
+    """Every column of every row stands in the folder of its shard, rows without an id too."""
+    got = sharding.sharded(docs, 3000).select("*", F.input_file_name().alias("file")).collect()
+    assert Counter(tuple(r)[: len(docs.columns)] for r in got) == Counter(tuple(r) for r in docs.collect())
+    assert len({r["shard"] for r in got}) > 1
+    assert all(f"/folder=shard-{r['shard']}/" in r["file"] for r in got)
+
+
 @pytest.mark.parametrize("cell", [512, 4])
 def test_vector_links_equal_brute_force(spark, cell, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL", cell)
