@@ -2,21 +2,21 @@
 
 The model is made of all runs of ORDER characters of all documents, each
 counted by the texts that have it; Spark works out their chances as a table.
-Documents are kept in slabs.  A slab asks for the chances of its own runs only,
-so no task holds the whole model.  A document is kept if its perplexity lies
-within the band of its language.
+The texts are then read once for each block of BLOCK runs, which every task
+holds as sorted arrays, so neither a task nor the driver holds a larger model,
+and texts are never shuffled.  A document is kept if its perplexity lies within
+the band of its language.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +27,10 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words
 #: A band reaches this many quartile distances beyond the quartiles of a language's log perplexity.
 REACH = 2.0
-#: Bytes of text in a slab, and characters worked on at once.
-SLAB = 1 << 24
+#: Most runs in a block of the model, of 16 bytes each; on average, as runs are dealt by hash.
+BLOCK = 1 << 22
+#: Runs that a task counts before it passes them on, and characters worked on at once.
+KNOWN = 1 << 20
 SLICE = 1 << 20
 SYMBOLS, SPACES = b"#*$%&|<>", b" \t\n\r\x0b\x0c"
 #: What stands before a text: it starts as a line does.
@@ -59,42 +61,29 @@ def runs(texts: list[str]) -> Iterator[tuple[int, np.ndarray, str, np.ndarray, n
         first = last
 
 
-def in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the slab of each row."""
-    task, size = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        size = int(ends[-1]) if len(ends) else size
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + ends // SLAB)], [*batch.schema.names, "slab"])
-
-
-def runs_of_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slab, run, texts): how many texts of a slab have each run.  Parts of a slab may come apart."""
-    now, known = None, None
+def runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(run, texts): how many of the texts have each run, added up for many texts at a time."""
+    known: pd.DataFrame | None = None
 
     def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(known), now)), pa.array(known["run"], pa.string()), pa.array(known["texts"])], ["slab", "run", "texts"])
+        return pa.RecordBatch.from_arrays([pa.array(known["run"], pa.string()), pa.array(known["texts"])], ["run", "texts"])
 
     for batch in batches:
-        slabs, texts = batch["slab"].to_numpy(), [t or "" for t in batch["text"].to_pylist()]
-        cuts = [0, *(np.flatnonzero(np.diff(slabs)) + 1).tolist(), len(texts)]
-        for start, end in zip(cuts, cuts[1:]):
-            if start == end:
-                continue
-            if known is not None and slabs[start] != now:
+        for _, lengths, joined, starts, keys in runs([t or "" for t in batch["text"].to_pylist()]):
+            code, unique = pd.factorize(keys)
+            each = pd.unique(code * len(lengths) + np.repeat(np.arange(len(lengths)), lengths))
+            texts = pd.Series(np.bincount(each // len(lengths), minlength=len(unique)), unique)
+            place = np.zeros(len(unique), np.int64)
+            place[code] = starts
+            if known is not None:
+                old = known.index.get_indexer(unique)
+                known.iloc[old[old >= 0], 1] += texts.to_numpy()[old >= 0]
+                texts, place = texts[old < 0], place[old < 0]
+            found = pd.DataFrame({"run": [joined[p : p + ORDER] for p in place.tolist()], "texts": texts})
+            known = found if known is None else pd.concat([known, found])
+            if len(known) > KNOWN:
                 yield done()
                 known = None
-            now = slabs[start]
-            for _, lengths, joined, starts, keys in runs(texts[start:end]):
-                code, unique = pd.factorize(keys)
-                each = pd.unique(code * len(lengths) + np.repeat(np.arange(len(lengths)), lengths))
-                place = np.zeros(len(unique), np.int64)
-                place[code] = starts
-                found = pd.DataFrame({"run": [joined[p : p + ORDER] for p in place.tolist()], "texts": np.bincount(each // len(lengths), minlength=len(unique))}, unique)
-                if known is not None:
-                    found = pd.concat([known, found])
-                    found = found[~found.index.duplicated()][["run"]].assign(texts=found.groupby(level=0)["texts"].sum())
-                known = found
     if known is not None:
         yield done()
 
@@ -127,18 +116,38 @@ def chances(found: DataFrame) -> DataFrame:
     return shorter
 
 
-def log_perplexities(texts: list[str], known: list[str], chance: np.ndarray) -> np.ndarray:
-    """Mean negative log chance of a text's characters; 0 for an empty text.  All runs of the texts are known."""
-    out = np.zeros(len(texts))
-    keys = (code_points("".join(known)).reshape(-1, ORDER) * MIX).sum(axis=1, dtype=np.uint64)
+class Model(NamedTuple):
+    """A block of the language model: the keys of runs, sorted, and the logs of their chances."""
+
+    keys: np.ndarray
+    logs: np.ndarray
+
+
+def model_block(known: DataFrame) -> Model:
+    """known: (run, chance), at most BLOCK rows."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = (code_points("".join(batch["run"].to_pylist())).reshape(-1, ORDER) * MIX).sum(axis=1, dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.log(batch["chance"].to_numpy()), pa.float64())], ["key", "log"])
+
+    rows = known.mapInArrow(keyed, "key long, log double").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys, logs = keys[order], np.log(chance[order])
+    return Model(keys[order], rows["log"].to_numpy()[order])
+
+
+def log_chances(texts: list[str], model: Model) -> np.ndarray:
+    """For each text the sum of the log chances of its characters, as far as the block knows their runs."""
+    out = np.zeros(len(texts))
     for first, lengths, _, _, found in runs(texts):
-        if len(found):
+        if len(found) and len(model.keys):
             code, unique = pd.factorize(found)
-            sums = np.r_[0, np.cumsum(logs[np.searchsorted(keys, unique)][code])]
+            place = np.minimum(np.searchsorted(model.keys, unique), len(model.keys) - 1)
+            logs = np.where(model.keys[place] == unique, model.logs[place], 0.0)
+            sums = np.r_[0, np.cumsum(logs[code])]
             ends = np.cumsum(lengths)
-            out[first : first + len(lengths)] = (sums[ends - lengths] - sums[ends]) / np.maximum(lengths, 1)
+            out[first : first + len(lengths)] = sums[ends] - sums[ends - lengths]
     return out
 
 
@@ -162,27 +171,42 @@ def signs(text: str) -> tuple[int, int, int, int, int]:
 def judged(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, log_perplexity, kept) for every row of docs.
 
-    A null text has no words.  Texts with few words or many repeated ones fail
+    A null text has no words.  Each row is judged by itself, repeated rows too;
+    no rows give no rows.  Texts with few words or many repeated ones fail
     at once; the bands are drawn from all others, for rows without a language too.
     """
-    short_batches(docs.sparkSession)
-    docs = docs.select("doc_id", F.col("lang").alias("_lang"), "text")
-    slabs = saved(docs.mapInArrow(in_slabs, docs.withColumn("slab", F.lit(0).cast("long")).schema), "slabs")
-    found = saved(slabs.select("slab", "text").mapInArrow(runs_of_slabs, "slab long, run string, texts long"), "runs")
-    asked = found.select("slab", "run").join(chances(found), "run")
-
-    def measure(own: pa.Table, known: pa.Table) -> pa.Table:
-        texts = [t or "" for t in own["text"].to_pylist()]
-        columns = [pa.array(c, pa.int64()) for c in np.array([signs(t) for t in texts], np.int64).reshape(-1, 5).T]
-        perplexity = log_perplexities(texts, known["run"].to_pylist(), known["chance"].to_numpy())
-        return pa.table([own["doc_id"], own["_lang"], *columns, pa.array(perplexity)], names=names)
-
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    names = ["doc_id", "_lang", *counts, "log_perplexity"]
-    schema = slabs.select("doc_id", "_lang", *(F.lit(0).cast("long").alias(c) for c in counts), F.lit(0.0).alias("log_perplexity")).schema
-    found = slabs.groupBy("slab").cogroup(asked.groupBy("slab")).applyInArrow(measure, schema)
+    spark = docs.sparkSession
+    short_batches(spark)
+    docs = docs.select("doc_id", F.col("lang").alias("_lang"), F.xxhash64("text").alias("_tie"), "text")
+    model = chances(docs.select("text").mapInArrow(runs_of_texts, "run string, texts long"))
+    blocks = model.count() // BLOCK + 1
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def measured(block: int) -> DataFrame:
+        """What one block of the model tells of the texts; the first block's rows have their signs too."""
+        own = spark.sparkContext.broadcast(model_block(model.where(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block)))
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = [t or "" for t in batch["text"].to_pylist()]
+                counts = np.array([(len(t), *signs(t)) if block == 0 else (len(t),) * 6 for t in texts], np.int64).reshape(-1, 6).T
+                columns = [batch["doc_id"], batch["_lang"], batch["_tie"], *map(pa.array, counts), pa.array(log_chances(texts, own.value))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_lang", "_tie", "_chars", *names, "_log"])
+
+        kinds = [F.lit(0).cast("long").alias(c) for c in ("_chars", *names)]
+        rows = saved(docs.mapInArrow(measure, docs.select("doc_id", "_lang", "_tie", *kinds, F.lit(0.0).alias("_log")).schema), "signs")
+        own.unpersist()
+        return rows
+
+    found = measured(0)
+    for block in range(1, blocks):
+        # Rows with one id and text have one sum, but for rounding.
+        more = measured(block).groupBy(F.col("doc_id").alias("_id"), F.col("_tie").alias("_of")).agg(F.min("_log").alias("_more"))
+        found = found.join(more, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_tie").eqNullSafe(F.col("_of")))
+        found = saved(found.withColumn("_log", F.col("_log") + F.col("_more")).drop("_id", "_of", "_more"), "signs")
+    found = found.withColumn("log_perplexity", -F.col("_log") / F.greatest("_chars", F.lit(1)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    found = saved(found.withColumn("base_failed", failed), "rules")
+    found = found.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
     bands = found.where("not base_failed").groupBy(F.col("_lang").alias("of")).agg(quartiles.alias("q"))
     reach = REACH * (F.col("q")[1] - F.col("q")[0])

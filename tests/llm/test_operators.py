@@ -252,7 +252,7 @@ def test_language_model_is_a_distribution(spark, docs, rows):
             return chance(run[1:])
         return (n - cut[min(n, 3)] + sum(cut[min(v, 3)] for v in seen) * chance(run[1:])) / sum(seen)
 
-    found = docs.select(F.lit(0).cast("long").alias("slab"), "text").mapInArrow(text_rules.runs_of_slabs, "slab long, run string, texts long")
+    found = docs.select("text").mapInArrow(text_rules.runs_of_texts, "run string, texts long")
     got = {r["run"]: r["chance"] for r in text_rules.chances(found).collect()}
     assert got.keys() == levels[order].keys()
     some = sorted(got)[:: len(got) // 500 + 1]
@@ -261,6 +261,15 @@ def test_language_model_is_a_distribution(spark, docs, rows):
         assert abs(sum(chance(context + c) for c in levels[1]) - 1) < 1e-6
 
 
+def test_blocks_of_the_model_add_up(docs, monkeypatch):
+    whole = sorted(text_rules.judged(docs).collect(), key=str)
+    monkeypatch.setattr(text_rules, "BLOCK", 10000)
+    monkeypatch.setattr(text_rules, "KNOWN", 5000)
+    parts = sorted(text_rules.judged(docs).collect(), key=str)
+    assert [tuple(r)[:7] for r in parts] == [tuple(r)[:7] for r in whole]
+    assert np.allclose([r["log_perplexity"] for r in parts], [r["log_perplexity"] for r in whole])
+
+
 def test_perplexity_rejects_noise_and_keeps_prose(spark, small):
     """Random marks and random capitals, made up for the test, fall out of the band of otherwise ordinary documents."""
     import random
