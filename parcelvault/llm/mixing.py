@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelvault.llm.tables import documents, saved
+from parcelvault.llm.tables import LAST, documents, saved
 
 WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
@@ -76,10 +76,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
-    """docs as the mix takes them: a row for each full copy, and one with a document's first words where a budget ends in it."""
-    taken = mixed_documents(docs).groupBy("doc_id", "tie").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    taken = taken.select(F.col("doc_id").alias("_doc"), F.col("tie").alias("_tie"), "_taken", "_size")
-    found = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == F.col("_tie")))
+    """docs as the mix takes them: a row for each full copy, and one with a document's first words where a budget ends in it.
+
+    Rows that repeat id, text and source are one document with all their
+    words.  A document without words is kept once.  No rows give no rows.
+    """
+    same = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_doc"), F.xxhash64("source").alias("_of")]
+    taken = mixed_documents(docs).groupBy(*same, F.col("tie").alias("_tie")).agg(F.sum("taken").alias("_taken"), F.max("size").alias("_size"))
+    found = docs.select("*", *same, F.hash(F.coalesce(docs["text"], F.lit(""))).alias("_tie"))
+    found = found.join(taken, ["_doc", "_of", "_tie"]).dropDuplicates(["_doc", "_of", "_tie"])
     copies = F.when(F.col("_size") > 0, F.ceil(F.col("_taken") / F.col("_size"))).otherwise(F.lit(1)).cast("int")
     found = found.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies))).where(F.col("_copy") < copies)
     left = F.col("_taken") - F.col("_copy") * F.col("_size")

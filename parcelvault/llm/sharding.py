@@ -44,34 +44,41 @@ def directory(rows: DataFrame, limit: int) -> DataFrame:
 def sharded(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     """The rows of docs, read from the shards they were written to, with (bytes, shard, depth, shard_bytes).
 
+    Columns of docs that have one of these names, or the name folder, get the prefix doc_.
     shard: the hash bits that name it, empty if all rows fit one.  A null text
     has no bytes.  A row over the limit gets a shard of its own; all other
     shards keep to it, whatever repeats.  No rows give no shards.
     """
     rows = docs.select(
-        "*", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.xxhash64("doc_id", "text").alias("content"),
+        F.struct("*").alias("row"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.xxhash64("doc_id", "text").alias("content"),
         F.xxhash64(F.monotonically_increasing_id()).alias("place"), F.lit("").alias("shard"))
-    rows, done = saved(rows, "shards"), []
+    rows, done, count = saved(rows, "shards"), [], 0
     for k in range(2 * ROUNDS):
         bits = F.shiftrightunsigned("content" if k < ROUNDS else "place", 64 - BITS * (k % ROUNDS + 1)).bitwiseAND((1 << BITS) - 1)
         rows = rows.withColumn("cell", bits)
         shards = saved(directory(rows, limit), "directory")
+        count += shards.where(F.col("depth").isNotNull()).select("of", "depth", F.expr(f"`in` div shiftleft(1, {BITS} - depth)")).distinct().count()
         named = F.lpad(F.bin("cell"), BITS, "0")
         rows = rows.join(shards, (F.col("shard") == F.col("of")) & (F.col("cell") == F.col("in"))).drop("of", "in")
         done.append(rows.where(F.col("depth").isNotNull()).select(
-            *docs.columns, "bytes", F.concat("shard", named.substr(F.lit(1), F.col("depth"))).alias("shard"),
+            "row", "bytes", F.concat("shard", named.substr(F.lit(1), F.col("depth"))).alias("shard"),
             (F.col("depth") + BITS * k).alias("depth"), "shard_bytes"))
         if shards.where(F.col("depth").isNull()).isEmpty():
             break
         rows = rows.where(F.col("depth").isNull()).withColumn("shard", F.concat("shard", named)).drop("cell", "depth", "shard_bytes")
-    return written(reduce(DataFrame.unionByName, done))
+    own = ["bytes", "shard", "depth", "shard_bytes"]
+    kept = [F.col("row")[c].alias(f"doc_{c}" if c.lower() in (*own, "folder") else c) for c in docs.columns]
+    return written(reduce(DataFrame.unionByName, done).select(*kept, *own), count)
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Write each shard to a folder of its own, named by its bits, and read all back."""
+def written(rows: DataFrame, shards: int) -> DataFrame:
+    """Write each shard to a folder of its own, named by its bits, and read all back.
+
+    About as many tasks as shards write them, so a task's share is bounded.
+    """
     path = job_location(rows.sparkSession, "shards")
     rows = rows.withColumn("folder", F.concat(F.lit("shard-"), "shard"))
-    rows.repartition("folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
+    rows.repartition(max(1, shards), "folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("folder")
 
 

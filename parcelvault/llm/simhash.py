@@ -11,7 +11,7 @@ exactly in the leaves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,11 @@ SHARD = 2048
 MOST_SHARDS = 4096
 SAMPLED = 16
 LEAF = 512
+#: A split must leave at most this share of a node's comparisons.  So each side has at most its
+#: square root of the points, and a tree over a million points is under 100 nodes deep.
+WORTH = 0.8
+#: Comparisons made at once, and hashes counted at once.
+COMPARED = 1 << 21
 COUNTED = 1 << 16
 
 
@@ -62,7 +67,7 @@ class Node:
         reach = near[np.minimum(np.arange(65) + radius, 64)]  # near, or in the band that goes to both sides
         cost = reach.astype(float) ** 2 + (len(points) - near).astype(float) ** 2
         self.within = int(np.argmin(cost))
-        if reach[self.within] == len(points):  # too close to each other to part
+        if cost[self.within] > WORTH * len(points) ** 2:  # too close to each other to part
             return
         distances = np.bitwise_count(points ^ self.point)
         self.near = Node(points[distances <= self.within], leaf, radius, rng)
@@ -99,19 +104,41 @@ def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def leaf_pairs(own: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join all places of own within the radius.
+
+    Few points are compared with each other.  Of very many that lie too close
+    to part, each is looked up with every choice of up to radius bits turned.
+    """
+    turned = [m for k in range(1, radius + 1) for m in combinations(range(64), k)]
+    if len(own) <= 2 * len(turned):
+        step = max(1, COMPARED // max(1, len(own)))
+        for k in range(0, len(own), step):
+            a, b = np.nonzero(np.bitwise_count(own[k : k + step, None] ^ own[None, k:]) <= radius)
+            yield a[a < b] + k, b[a < b] + k
+        return
+    order = np.argsort(own)
+    ranked = own[order]
+    for bits in turned:
+        other = ranked ^ np.uint64(sum(1 << b for b in bits))
+        a = np.flatnonzero(ranked < other)
+        place = np.minimum(np.searchsorted(ranked, other[a]), len(ranked) - 1)
+        hit = ranked[place] == other[a]
+        yield order[a[hit]], order[place[hit]]
+
+
 def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that join all places of points within the radius, a leaf's worth at a time."""
+    """Links that join all places of points within the radius; at most one for each point of a leaf."""
     tree = Node(points, LEAF, radius, np.random.default_rng(len(points)))
     tree.number()
     for _, at in tree.dealt(points, np.arange(len(points)), radius):
-        own = points[at]
-        for k in range(0, len(own), LEAF):
-            a, b = np.nonzero(np.bitwise_count(own[k : k + LEAF, None] ^ own[None, k:]) <= radius)
-            a, b = a[a < b], b[a < b]
-            if len(a):
-                label = joined(len(own) - k, a, b)
-                linked = np.flatnonzero(label != np.arange(len(label)))
-                yield at[linked + k], at[label[linked] + k]
+        label = np.arange(len(at))
+        for a, b in leaf_pairs(points[at], radius):
+            a, b = label[a], label[b]
+            if (a != b).any():
+                label = joined(len(at), a, b)[label]
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        yield at[linked], at[label[linked]]
 
 
 def near_fingerprints(prints: DataFrame, radius: int = BITS) -> DataFrame:

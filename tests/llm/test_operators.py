@@ -140,9 +140,10 @@ def test_mix_meets_its_targets(spark, docs, rows, none):
         assert 0 <= r["taken"] <= 3 * r["size"]
         taken[r["source"]] += r["taken"]
     assert len(got) == len(rows) and all(abs(taken[s] - target[s]) <= 0.5 for s in sources)
-    unique = docs.dropDuplicates(["doc_id"])
-    texts, want = mixing.mixed_texts(unique).collect(), sum(r["taken"] for r in mixing.mixed_documents(unique).collect())
-    assert sum(len(WORD.findall(r["text"] or "")) for r in texts) == want
+    words = Counter()
+    for r in mixing.mixed_texts(docs).collect():
+        words[r["source"]] += len(WORD.findall(r["text"] or ""))
+    assert +words == +taken  # repeated rows and rows without an id or source too
     assert mixing.mixed_documents(none).count() == mixing.mixed_texts(none).count() == 0
 
 
@@ -160,6 +161,9 @@ def test_shards_keep_to_their_limit(spark, docs, rows, none):
             assert not any(o != s and o.startswith(s) for o in size)
             assert not s or sum(v for o, v in size.items() if o.startswith(s[:-1])) > limit
     assert sharding.sharded(none).count() == 0
+    clashing = spark.createDataFrame([(1, "a b", "mine", "x", "y")], "doc_id long, text string, Bytes string, shard string, folder string")
+    assert sharding.sharded(clashing).first().asDict() == {
+        "doc_id": 1, "text": "a b", "doc_Bytes": "mine", "doc_shard": "x", "doc_folder": "y", "bytes": 3, "shard": "", "depth": 0, "shard_bytes": 3}
 
 
 def test_shards_hold_whole_rows(spark, docs, rows):
@@ -261,6 +265,21 @@ def test_language_model_is_a_distribution(spark, docs, rows):
         assert abs(sum(chance(context + c) for c in levels[1]) - 1) < 1e-6
 
 
+@pytest.mark.parametrize(("count", "bits"), [(2000, 4), (3000, 8), (9000, 4)])
+def test_fingerprints_close_to_one_another(spark, count, bits):
+    """Very many fingerprints around one centre can't be parted by distances."""
+    rng = np.random.default_rng(count)
+    turned = [rng.choice(64, rng.integers(0, bits + 1), replace=False) for _ in range(count)]
+    prints = np.unique([0x0123456789ABCDEF ^ sum(1 << int(b) for b in t) for t in turned]).astype(np.uint64)
+    links = [(int(i) + k, int(j)) for k in range(0, len(prints), 500)
+             for i, j in zip(*np.nonzero(np.bitwise_count(prints[k : k + 500, None] ^ prints[None]) <= 2), strict=True) if j < i + k]
+    want = roots(len(prints), links)
+    table = spark.createDataFrame([(v,) for v in prints.view(np.int64).tolist()], "print long")
+    place = {v: k for k, v in enumerate(prints.view(np.int64).tolist())}
+    got = roots(len(prints), [(place[r.a], place[r.b]) for r in simhash.near_fingerprints(table).collect()])
+    assert got == want
+
+
 def test_blocks_of_the_model_add_up(docs, monkeypatch):
     whole = sorted(text_rules.judged(docs).collect(), key=str)
     monkeypatch.setattr(text_rules, "BLOCK", 10000)
