@@ -44,17 +44,21 @@ def load_hub(rows: DataFrame, hk: str, bk: str, existing: DataFrame | None = Non
 
 
 def load_link(
-    rows: DataFrame, hk: str, participants: list[str], existing: DataFrame | None = None
+    rows: DataFrame, hk: str, participants: list[str], existing: DataFrame | None = None, by: list[str] | None = None
 ) -> DataFrame:
-    """Distinct unseen participant combinations, with their first load time and source."""
+    """Distinct unseen participant combinations, with their first load time and source.
+
+    ``by`` names further columns: each combination then counts once for each of their values.
+    """
+    by = by or []
     cond = F.col(hk).isNotNull()
     for p in participants:
         cond = cond & F.col(p).isNotNull()
     keyed = rows.where(cond)
-    first = keyed.groupBy(hk).agg(
+    first = keyed.groupBy(*by, hk).agg(
         F.min(F.struct("load_dts", "record_source", *participants)).alias("_f")
     )
-    out = first.select(hk, *[F.col(f"_f.{p}").alias(p) for p in participants], "_f.load_dts", "_f.record_source")
+    out = first.select(*by, hk, *[F.col(f"_f.{p}").alias(p) for p in participants], "_f.load_dts", "_f.record_source")
     if existing is not None:
         out = out.join(existing.select(hk), hk, "left_anti")
     return out

@@ -179,11 +179,12 @@ def lnk_shipment(staged: DataFrame, existing=None):
     return V.load_link(rows, "lnk_shipment_hk", LINK_SHIPMENT_PARTS, existing)
 
 
-def lnk_customer_address(staged: DataFrame, existing=None):
+def lnk_customer_address(staged: DataFrame, existing=None, by=None):
     """Customer-address pairs of every shipment row: (sender, origin) and (receiver, destination)."""
 
     def pair(cust, addr):
         return staged.select(
+            *(by or []),
             hash_texts(esc(cust), F.col(addr)).alias("lnk_customer_address_hk"),
             hash_texts(esc(cust)).alias("hub_customer_hk"),
             hash_texts(F.col(addr)).alias("hub_address_hk"),
@@ -192,19 +193,20 @@ def lnk_customer_address(staged: DataFrame, existing=None):
         )
 
     both = pair("sender_id", "origin_bk").unionByName(pair("receiver_id", "dest_bk"))
-    return V.load_link(both, "lnk_customer_address_hk", ["hub_customer_hk", "hub_address_hk"], existing)
+    return V.load_link(both, "lnk_customer_address_hk", ["hub_customer_hk", "hub_address_hk"], existing, by)
 
 
-def lnk_carrier_service(staged: DataFrame, existing=None):
+def lnk_carrier_service(staged: DataFrame, existing=None, by=None):
     """Distinct carrier and service pairings used by shipment rows."""
     shaped = staged.select(
+        *(by or []),
         hash_texts(esc("carrier_code"), esc("service_code")).alias("lnk_carrier_service_hk"),
         F.col("carrier_hk").alias("hub_carrier_hk"),
         F.col("service_hk").alias("hub_service_type_hk"),
         F.col("extract_ts").alias("load_dts"),
         "record_source",
     )
-    return V.load_link(shaped, "lnk_carrier_service_hk", ["hub_carrier_hk", "hub_service_type_hk"], existing)
+    return V.load_link(shaped, "lnk_carrier_service_hk", ["hub_carrier_hk", "hub_service_type_hk"], existing, by)
 
 
 def lnk_shipment_status(staged: DataFrame, existing=None):

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelvault.model import ALL_TABLES, Table
 from parcelvault.operators.conform import conform
@@ -61,10 +62,10 @@ def run_concurrently(steps: list, workers: int | None = None) -> None:
         f.result()
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at a path, or None if nothing is there; any other read error is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
