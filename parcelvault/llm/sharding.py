@@ -74,11 +74,11 @@ def sharded(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
 def written(rows: DataFrame, shards: int) -> DataFrame:
     """Write each shard to a folder of its own, named by its bits, and read all back.
 
-    About as many tasks as shards write them, so a task's share is bounded.
+    Shards are dealt to about as many tasks by name, which gives a task one or two of them.
     """
     path = job_location(rows.sparkSession, "shards")
     rows = rows.withColumn("folder", F.concat(F.lit("shard-"), "shard"))
-    rows.repartition(max(1, shards), "folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
+    rows.repartitionByRange(max(1, shards), "folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("folder")
 
 
