@@ -14,11 +14,18 @@ from parcelvault.sources.warehouse import stored_table
 from parcelvault.streaming import jobs
 
 
-def test_hub_stream_reads_a_file_and_a_folder_of_files(spark, small, tmp_path):
-    want = vault_loads.load_hub_shipment(spark, small).select("hub_shipment_hk").distinct().count()
-    read_feed(spark, small, "shipment_feed").repartition(3).write.parquet(f"{tmp_path}/in/shipment_feed.parquet")
+@pytest.mark.parametrize(("feed", "stream", "load"), [
+    ("shipment_feed", jobs.stream_hub_shipment_load, vault_loads.load_hub_shipment),
+    ("customer_feed", jobs.stream_customer_details_satellite, vault_loads.load_sat_customer_details),
+])
+def test_streams_equal_batch_loads_whatever_the_order_of_files(spark, small, tmp_path, feed, stream, load):
+    """Part files of mixed load times give the batch result row by row, as does a single file."""
+    want = load(spark, small)
+    read_feed(spark, small, feed).repartition(3).write.parquet(f"{tmp_path}/in/{feed}.parquet")
     for folder, name in ((small, "a"), (f"{tmp_path}/in", "b")):
-        assert jobs.stream_hub_shipment_load(spark, folder, f"{tmp_path}/{name}").count() == want > 0
+        got = stream(spark, folder, f"{tmp_path}/{name}").select(*want.columns)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
 
 
 def test_late_rows_do_not_leave_two_open_intervals(spark):
