@@ -2,13 +2,15 @@
 
 Unit vectors are cut in halves, and each half has a codebook of its own; the
 pairs of codes form a grid of cells.  A vector is stored in one cell and looks
-for partners in the cells nearest to it, in the order of the summed distances
-of both halves, as many as find a partner at the least similarity with the
-wanted recall.  Partners are verified by their exact cosine.
+for partners in the cells nearest to it.  A walk over both sorted lists of codes
+visits cells in the order of their summed distances, until partners at the least
+similarity are found with the wanted recall.  Partners are verified by their exact cosine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -52,14 +54,29 @@ class Index(NamedTuple):
     second: np.ndarray
     visits: int  # cells in which a vector looks
 
-    def cells(self, x: np.ndarray, most: int | None = None) -> np.ndarray:
-        """For each unit vector, its nearest cells, the own one first."""
+    def walk(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """Cells of the grid for each unit vector, one at a time, the nearest first.
+
+        Both lists of codes are sorted by distance.  Of each code of the first
+        half only the cell with the next code of the second can be next, and a
+        code waits until the one before it has been visited.
+        """
         half = x.shape[1] // 2
         a, b = distances(x[:, :half], self.first), distances(x[:, half:], self.second)
-        both = (a[:, :, None] + b[:, None, :]).reshape(len(x), -1)
-        most = min(most or self.visits, both.shape[1])
-        near = np.argpartition(both, most - 1, axis=1)[:, :most]
-        return np.take_along_axis(near, np.argsort(np.take_along_axis(both, near, axis=1), axis=1, kind="stable"), axis=1)
+        rows, columns = a.argsort(axis=1, kind="stable"), b.argsort(axis=1, kind="stable")
+        a, b = np.take_along_axis(a, rows, axis=1), np.take_along_axis(b, columns, axis=1)
+        b = np.c_[b, np.full(len(b), np.inf)]  # no cell comes after a code's last
+        each, front, ahead = np.arange(len(x)), a + b[:, :1], np.zeros(a.shape, np.int64)
+        for step in range(len(self.first) * len(self.second)):
+            row = front[:, : step + 1].argmin(axis=1)
+            column = ahead[each, row]
+            yield rows[each, row] * len(self.second) + columns[each, column]
+            ahead[each, row] += 1
+            front[each, row] = a[each, row] + b[each, column + 1]
+
+    def cells(self, x: np.ndarray) -> np.ndarray:
+        """For each unit vector, the cells in which it looks, the own one first."""
+        return np.stack(list(islice(self.walk(x), self.visits)), axis=1)
 
 
 def indexed(sample: np.ndarray, codes: int, similarity: float, recall: float) -> Index:
@@ -74,10 +91,13 @@ def indexed(sample: np.ndarray, codes: int, similarity: float, recall: float) ->
     aside = rng.normal(size=sample.shape)
     aside = unit(aside - (aside * sample).sum(axis=1, keepdims=True) * sample + 1e-300)
     other = similarity * sample + np.sqrt(1 - similarity**2) * aside
-    grid = len(index.first) * len(index.second)
-    here, there = index.cells(sample, grid), index.cells(other, grid)
-    place = np.minimum((here == there[:, :1]).argmax(axis=1), (there == here[:, :1]).argmax(axis=1))
-    return index._replace(visits=int(np.sort(place)[min(len(place) - 1, int(recall * len(place)))]) + 1)
+    here, there = index.walk(sample), index.walk(other)
+    own, others = next(here), next(there)
+    found, visits = own == others, 1
+    while found.sum() < min(len(found), int(recall * len(found)) + 1):
+        found |= (next(here) == others) | (next(there) == own)
+        visits += 1
+    return index._replace(visits=visits)
 
 
 def close_vectors(found: pd.DataFrame, index: Index, similarity: float) -> pd.DataFrame:

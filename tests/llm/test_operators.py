@@ -174,6 +174,17 @@ def test_shards_hold_whole_rows(spark, docs, rows):
     assert all(f"/folder=shard-{r['shard']}/" in r["file"] for r in got)
 
 
+@pytest.mark.parametrize("codes", [(1, 1), (3, 7), (8, 8)])
+def test_walk_visits_all_cells_nearest_first(codes):
+    rng = np.random.default_rng(5)
+    first, second, x = rng.normal(size=(codes[0], 4)), rng.normal(size=(codes[1], 4)), embeddings.unit(rng.normal(size=(50, 8)))
+    found = np.stack(list(embeddings.Index(first, second, 1).walk(x)), axis=1)
+    both = (embeddings.distances(x[:, :4], first)[:, :, None] + embeddings.distances(x[:, 4:], second)[:, None, :]).reshape(50, -1)
+    assert (np.sort(found, axis=1) == np.arange(codes[0] * codes[1])).all()
+    assert np.array_equal(np.take_along_axis(both, found, axis=1), np.sort(both, axis=1))
+
+
+
 @pytest.mark.parametrize("cell", [512, 4])
 def test_vector_links_equal_brute_force(spark, cell, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL", cell)
