@@ -55,14 +55,55 @@ SENTENCES = {
     "mpl2-terms": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "mpl2-text": "mozilla public license version 2.0",
     "mpl2-spdx": "spdx license identifier mpl 2.0",
+    "apache-short": "licensed under the apache license 2.0",
+    "apache-released": "released under the apache license 2.0",
+    "mit-distributed": "distributed under the mit license",
+    "gpl3-named": "licensed under the gpl 3.0 license",
+    "gpl3-released": "released under the gpl 3.0 license",
+    "gpl3-short": "licensed under the gplv3",
+    "gpl3-short-released": "released under the gplv3",
+    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+                 "as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl2-text": "gnu general public license version 2 june 1991",
+    "gpl2-spdx": "spdx license identifier gpl 2.0 or later",
+    "gpl2-only-spdx": "spdx license identifier gpl 2.0 only",
+    "gpl2-old-spdx": "spdx license identifier gpl 2.0",
+    "gpl2-released": "released under the gpl 2.0 license",
+    "lgpl21-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+                   "license as published by the free software foundation either version 2.1 of the license or at your option any later version",
+    "lgpl21-text": "gnu lesser general public license version 2.1 february 1999",
+    "lgpl21-spdx": "spdx license identifier lgpl 2.1 or later",
+    "lgpl21-only-spdx": "spdx license identifier lgpl 2.1 only",
+    "lgpl3-text": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl3-spdx": "spdx license identifier lgpl 3.0 or later",
+    "lgpl3-only-spdx": "spdx license identifier lgpl 3.0 only",
+    "agpl3-text": "gnu affero general public license version 3 19 november 2007",
+    "agpl3-spdx": "spdx license identifier agpl 3.0 or later",
+    "agpl3-only-spdx": "spdx license identifier agpl 3.0 only",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+                 "provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-spdx": "spdx license identifier isc",
+    "unlicense-text": "this is free and unencumbered software released into the public domain",
+    "unlicense-spdx": "spdx license identifier unlicense",
+    "cc0-text": "creative commons legal code cc0 1.0 universal",
+    "cc0-spdx": "spdx license identifier cc0 1.0",
     "reserved": "all rights reserved",
 }
 
 #: Licence, and the identifiers that name it: any of the alternatives, each a sequence that occurs in this order.
 RULES = {
-    "Apache-2.0": [["apache-named"], ["apache-grant", "apache-use"], ["apache-text"], ["apache-spdx"]],
-    "MIT": [["mit-named"], ["mit-licensed"], ["mit-title"], ["mit-short-title"], ["mit-long-title"], ["mit-grant"], ["mit-spdx"]],
-    "GPL-3.0": [["gpl3-work"], ["gpl-free", "gpl-hope"], ["gpl3-text"], ["gpl3-spdx"], ["gpl3-only-spdx"]],
+    "Apache-2.0": [["apache-named"], ["apache-grant", "apache-use"], ["apache-text"], ["apache-spdx"], ["apache-short"], ["apache-released"]],
+    "MIT": [["mit-named"], ["mit-licensed"], ["mit-title"], ["mit-short-title"], ["mit-long-title"], ["mit-grant"], ["mit-spdx"],
+            ["mit-distributed"]],
+    "GPL-3.0": [["gpl3-work"], ["gpl-free", "gpl-hope"], ["gpl3-text"], ["gpl3-spdx"], ["gpl3-only-spdx"], ["gpl3-named"],
+                ["gpl3-released"], ["gpl3-short"], ["gpl3-short-released"]],
+    "GPL-2.0": [["gpl2-free"], ["gpl2-text"], ["gpl2-spdx"], ["gpl2-only-spdx"], ["gpl2-old-spdx"], ["gpl2-released"]],
+    "LGPL-2.1": [["lgpl21-free"], ["lgpl21-text"], ["lgpl21-spdx"], ["lgpl21-only-spdx"]],
+    "LGPL-3.0": [["lgpl3-text"], ["lgpl3-spdx"], ["lgpl3-only-spdx"]],
+    "AGPL-3.0": [["agpl3-text"], ["agpl3-spdx"], ["agpl3-only-spdx"]],
+    "ISC": [["isc-grant"], ["isc-spdx"]],
+    "Unlicense": [["unlicense-text"], ["unlicense-spdx"]],
+    "CC0-1.0": [["cc0-text"], ["cc0-spdx"]],
     "BSD": [["bsd-redistribute"], ["bsd3-spdx"], ["bsd2-spdx"]],
     "CC-BY-NC-4.0": [["cc-by-nc-4"], ["cc-by-nc-4-work"], ["cc-by-nc-4-text"]],
     "CC-BY-4.0": [["cc-by-4"], ["cc-by-4-work"], ["cc-by-4-text"]],
@@ -101,7 +142,7 @@ def licence_sentences(text: Column) -> Column:
     Only texts with one of the words that every known sentence has are searched.
     """
     known = F.create_map(*chain.from_iterable((F.lit(s), F.lit(name)) for name, s in SENTENCES.items()))
-    telling = F.when(text.rlike("(?i)licen[sc]e|redistribut|warranty|reserved|under cc|hereby"), F.lower(text))
+    telling = F.when(text.rlike("(?i)licen[sc]e|redistribut|warranty|reserved|under (?:cc|the gpl)|hereby|unencumbered|cc0"), F.lower(text))
     found = F.regexp_extract_all(F.coalesce(telling, F.lit("")), F.lit(PATTERN), F.lit(0))
     return F.filter(F.transform(found, lambda s: F.element_at(known, normalised(s))), lambda name: name.isNotNull())
 

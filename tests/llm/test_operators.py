@@ -370,6 +370,18 @@ in the Software without restriction, including without limitation the rights""":
         "This project is licensed under the MIT License.": ["MIT"],
         "This project is not licensed under the MIT License.": [],
         "We compared the MIT License with others.": [],
+        "Released under the GPL-3.0 license.": ["GPL-3.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1"],
+        """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991""": ["GPL-2.0"],
+        """                   GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007""": ["LGPL-3.0"],
+        """ * Permission to use, copy, modify, and/or distribute this software for any
+ * purpose with or without fee is hereby granted, provided that the above
+ * copyright notice and this permission notice appear in all copies.""": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     }
     table = spark.createDataFrame([(text,) for text in cases], "text string")
     got = table.select("text", licences.licences(licences.licence_sentences(F.col("text"))).alias("found")).collect()
