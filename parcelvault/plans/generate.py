@@ -191,6 +191,15 @@ def transit_days_draw(n, service) -> F.Column:
     ).cast("int")
 
 
+def known_weights(statuses: DataFrame) -> list[tuple[int, int]]:
+    """The weights of those statuses that the master list has."""
+    drawn = statuses.where(F.col("status_key").isin([key for key, _ in STATUS_WEIGHTS])).select("status_key").distinct()
+    known = {r[0] for r in drawn.collect()}  # no more than there are weights
+    if not known:
+        raise ValueError("the status list has none of the statuses to draw")
+    return [(key, weight) for key, weight in STATUS_WEIGHTS if key in known]
+
+
 def shipments(spark: SparkSession, feeds: dict[str, DataFrame], rows: int = SHIPMENTS,
               n_addresses: int = ADDRESSES, n_customers: int = CUSTOMERS) -> DataFrame:
     seq = spark.range(1, rows + 1).withColumnRenamed("id", "n")
@@ -213,7 +222,7 @@ def shipments(spark: SparkSession, feeds: dict[str, DataFrame], rows: int = SHIP
         F.col("carrier_key").cast("int"),
         F.col("service_type_key").cast("int"),
         F.col("package_type_key").cast("int"),
-        D.weighted_choice(n, 23, STATUS_WEIGHTS).alias("status_key"),
+        D.weighted_choice(n, 23, known_weights(feeds["status_codes"])).alias("status_key"),
         D.on_grid(n, 29, "0.1", 2000, "0.01").cast("double").alias("weight_kg"),
         D.on_grid(n, 31, "5", 50000, "0.01").cast("double").alias("declared_value_usd"),
         (D.bucket(n, 37, 3000) + 50).cast("double").alias("distance_km"),
