@@ -37,7 +37,7 @@ REGISTRATION_END = dt.date(2025, 12, 31)
 ADDRESS_TYPES = ["Residential", "Commercial", "PO Box"]  # by row number mod 3
 LOYALTY_TIERS = ["Platinum", "Gold", "Silver", "Bronze", "Standard"]  # by row number mod 5
 COUNTRY = "US"
-EMAIL_DOMAIN = "@email.com"
+EMAIL_DOMAIN = "@example.com"
 
 
 def _cycle(seq: DataFrame, lookup: DataFrame, index_expr, idx_name: str) -> DataFrame:
