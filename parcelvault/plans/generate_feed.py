@@ -51,7 +51,7 @@ def status_history(fact: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def generate_shipment_feed(spark: SparkSession, sf_dir: str, rows: int = SHIPMENTS, addresses_n: int = ADDRESSES, customers_n: int = CUSTOMERS,
                            location: str | None = None) -> DataFrame:
-    """Write ``shipment_feed.parquet`` with a folder for each night, which the vault loads can read, and return its rows."""
+    """Write ``shipment_feed.parquet`` with a folder for each night, which the batch loads can read, and return its rows."""
     feeds = read_feeds(spark, sf_dir, ["carrier_master", "service_catalog", "package_catalog", "status_codes"])
     history = status_history(shipments(spark, feeds, rows, addresses_n, customers_n), feeds["status_codes"])
     path = f"{location or job_location(spark, 'generated-extracts')}/shipment_feed.parquet"
