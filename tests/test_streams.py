@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from parcelvault.functions.keys import hex_binary_columns
 from parcelvault.operators.audit import duplicate_keys
 from parcelvault.operators.vault import merged_timeline
 from parcelvault.plans import calendar, vault_loads
@@ -14,6 +15,32 @@ from parcelvault.sources.warehouse import stored_table
 from parcelvault.streaming import jobs
 
 
+def status_vault(spark, folder, location, files=None):
+    wh = jobs.status_vault_stream(spark, folder, read_feed(spark, folder, "status_codes"), location, files)
+    return hex_binary_columns(jobs.timeline_from_vault(wh))
+
+
+@pytest.mark.parametrize(("feed", "stream", "load"), [
+    ("shipment_feed", jobs.hub_shipment_stream, vault_loads.hub_shipment),
+    ("shipment_feed", status_vault, None),
+    ("shipment_feed", jobs.status_counts_stream, None),
+    ("customer_feed", jobs.customer_details_stream, vault_loads.sat_customer_details),
+])
+def test_a_backlog_is_one_micro_batch_and_gives_what_single_files_give(spark, small, tmp_path, feed, stream, load):
+    read_feed(spark, small, feed).repartition(3).write.parquet(f"{tmp_path}/in/{feed}.parquet")
+    read_feed(spark, small, "status_codes").write.parquet(f"{tmp_path}/in/status_codes.parquet")
+    found = {}
+    for files, batches in ((None, 1), (1, 3)):
+        found[files] = stream(spark, f"{tmp_path}/in", f"{tmp_path}/{files}", files)
+        commits = [p for p in (tmp_path / str(files) / "_checkpoints").glob("*/commits/*") if p.name.isdigit()]
+        assert len(commits) == batches
+    want = load({feed: read_feed(spark, small, feed)}) if load else found[1]
+    for got in found.values():
+        got = got.select(*want.columns)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+
+
 @pytest.mark.parametrize(("feed", "stream", "load"), [
     ("shipment_feed", jobs.stream_hub_shipment_load, vault_loads.load_hub_shipment),
     ("customer_feed", jobs.stream_customer_details_satellite, vault_loads.load_sat_customer_details),
