@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from parcelvault.operators.lookups import hot_keys, lookup_join
+from parcelvault.plans import vault_loads
 from parcelvault.plans.monitoring import version_churn
+from parcelvault.sources.feeds import read_feeds
 
 
 def test_hot_keys_hold_more_than_a_partitions_share(spark):
@@ -26,3 +28,28 @@ def test_version_churn(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 1)], "hk string, v int")
     assert version_churn(rows, "s").collect() == [("s", 4, 2, 2.0, 3, 1, 0.5)]
     assert version_churn(rows.limit(0), "s").collect() == [("s", 0, 0, None, None, 0, None)]
+
+
+def test_lookups_do_not_carry_columns_that_nothing_reads(spark, small):
+    """Only what the result holds goes through the joins, and a link resolves only its own members."""
+    feeds = read_feeds(spark, small)
+    # Without broadcasts every join moves its rows, as with large tables.
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vault_loads.lnk_shipment(vault_loads.resolved_shipments(feeds))._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Project" in line]
+        assert joins and not any("declared_value_usd" in line or "delivery_attempts" in line for line in joins)
+        files = vault_loads.load_link_carrier_service(spark, small).inputFiles()
+        assert not any("address_feed" in f or "customer_feed" in f for f in files)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_shared_links_equal_those_of_staged_rows(spark, odd):
+    feeds = read_feeds(spark, odd)
+    staged = vault_loads.resolved_shipments(feeds)
+    for own, build in ((vault_loads.customer_address_links, vault_loads.lnk_customer_address), (vault_loads.carrier_service_links, vault_loads.lnk_carrier_service),
+                       (vault_loads.shipment_status_links, vault_loads.lnk_shipment_status)):
+        got, want = own(feeds), build(staged)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
