@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from parcelvault.plans import vault_loads
+from parcelvault.sources.feeds import read_feeds
 from parcelvault.sources.warehouse import Warehouse, run_concurrently
 
 
@@ -36,3 +38,24 @@ def test_write_all_writes_each_table(spark):
     wh.write_all({"ref_status": status, "hub_carrier": carrier}, mode="append")
     assert wh.read("ref_status").count() == 2
     assert wh.read("hub_carrier").count() == 3
+
+
+def test_shipment_tables_need_no_shuffle_once_rows_lie_by_shipment(spark, small):
+    feeds = vault_loads.shipments_by_key(spark, read_feeds(spark, small))
+    assert spark.catalog.listTables() == []
+    tables = {
+        "hub_shipment": vault_loads.hub_shipment(feeds),
+        "lnk_shipment_status": vault_loads.shipment_status_links(feeds),
+        "sat_shipment_details": vault_loads.sat_shipment_details(feeds),
+        "sat_shipment_delivery": vault_loads.sat_shipment_delivery(feeds),
+        "sat_shipment_status_eff": vault_loads.sat_shipment_status_eff(feeds),
+    }
+    for name, rows in tables.items():
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "status_key" not in line]
+        assert shuffled == [], name
+
+
+def test_satellite_versions_take_one_shuffle(spark, small):
+    rows = vault_loads.sat_customer_details(read_feeds(spark, small))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
