@@ -6,11 +6,16 @@ import tempfile
 
 import pytest
 
+from parcelvault.operators.audit import duplicate_keys
 from parcelvault.plans import vault_loads
 from parcelvault.sources.feeds import read_feeds
 from parcelvault.sources.warehouse import Warehouse, run_concurrently
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_run_concurrently_runs_every_step_and_raises_failure():
     done = []
 
@@ -51,11 +56,18 @@ def test_shipment_tables_need_no_shuffle_once_rows_lie_by_shipment(spark, small)
         "sat_shipment_status_eff": vault_loads.sat_shipment_status_eff(feeds),
     }
     for name, rows in tables.items():
-        plan = rows._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(rows)
         shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "status_key" not in line]
         assert shuffled == [], name
 
 
 def test_satellite_versions_take_one_shuffle(spark, small):
     rows = vault_loads.sat_customer_details(read_feeds(spark, small))
-    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert plan_of(rows).count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_keys_are_counted_after_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")], "k long, v string")
+    found = duplicate_keys(rows, ["k"])
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 2), (None, 2, 1)]
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
