@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
 
 from parcelvault.operators.audit import duplicate_keys
-from parcelvault.plans import vault_loads
+from parcelvault.plans import history, vault_loads
 from parcelvault.sources.feeds import read_feeds
 from parcelvault.sources.warehouse import Warehouse, run_concurrently
 
@@ -71,3 +72,8 @@ def test_repeated_keys_are_counted_after_one_shuffle(spark):
     found = duplicate_keys(rows, ["k"])
     assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 2), (None, 2, 1)]
     assert plan_of(found).count("Exchange hashpartitioning") == 1
+
+
+def test_reopened_statuses_are_counted_without_sorting(spark, small):
+    plan = plan_of(history.status_reversion_report(spark, small))
+    assert not re.search(r"row_number\(\) windowspecdefinition\(tracking_number#\d+, status_code#", plan)
