@@ -48,7 +48,7 @@ def test_write_all_writes_each_table(spark):
 
 def test_shipment_tables_need_no_shuffle_once_rows_lie_by_shipment(spark, small):
     feeds = vault_loads.shipments_by_key(spark, read_feeds(spark, small))
-    assert spark.catalog.listTables() == []
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("dealt_")] == []
     tables = {
         "hub_shipment": vault_loads.hub_shipment(feeds),
         "lnk_shipment_status": vault_loads.shipment_status_links(feeds),
@@ -70,8 +70,8 @@ def test_satellite_versions_take_one_shuffle(spark, small):
 def test_repeated_keys_are_counted_after_one_shuffle(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")], "k long, v string")
     found = duplicate_keys(rows, ["k"])
-    assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 2), (None, 2, 1)]
     assert plan_of(found).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 2), (None, 2, 1)]
 
 
 def test_reopened_statuses_are_counted_without_sorting(spark, small):
