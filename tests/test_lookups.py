@@ -53,3 +53,9 @@ def test_shared_links_equal_those_of_staged_rows(spark, odd):
                        (vault_loads.shipment_status_links, vault_loads.lnk_shipment_status)):
         got, want = own(feeds), build(staged)
         assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_carrier_service_pairs_are_found_before_their_names(spark, small):
+    """The lookups meet each pair of source keys once, not every shipment row."""
+    plan = vault_loads.carrier_service_links(read_feeds(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [carrier_key" in plan.split("Join ")[-1]
