@@ -59,3 +59,8 @@ def test_carrier_service_pairs_are_found_before_their_names(spark, small):
     """The lookups meet each pair of source keys once, not every shipment row."""
     plan = vault_loads.carrier_service_links(read_feeds(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [carrier_key" in plan.split("Join ")[-1]
+
+
+def test_customer_address_links_move_texts_and_hash_them_once(spark, small):
+    plan = vault_loads.customer_address_links(read_feeds(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan and "hashpartitioning(hub_customer_hk" not in plan
