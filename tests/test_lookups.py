@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parcelvault.operators.lookups import hot_keys, lookup_join
+from parcelvault.operators.shipments import distinct_events
 from parcelvault.plans import vault_loads
 from parcelvault.plans.monitoring import version_churn
 from parcelvault.sources.feeds import read_feeds
@@ -64,3 +65,8 @@ def test_carrier_service_pairs_are_found_before_their_names(spark, small):
 def test_customer_address_links_move_texts_and_hash_them_once(spark, small):
     plan = vault_loads.customer_address_links(read_feeds(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(customer_id" in plan and "hashpartitioning(hub_customer_hk" not in plan
+
+
+def test_shipment_rows_are_not_sorted_before_they_are_dealt_out(spark, small):
+    plan = distinct_events(read_feeds(spark, small)["shipment_feed"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[-1]
