@@ -62,6 +62,14 @@ def test_shipment_tables_need_no_shuffle_once_rows_lie_by_shipment(spark, small)
         assert shuffled == [], name
 
 
+def test_shipment_links_find_hash_keys_after_their_lookups(spark, small):
+    feeds = vault_loads.shipments_by_key(spark, read_feeds(spark, small))
+    links = vault_loads.shipment_links(feeds["shipment_feed"], vault_loads.Lookups.from_feeds(feeds))
+    between_joins = links._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1:-1]
+    assert between_joins and not any("hub_shipment_hk" in part for part in between_joins)
+    assert "Exchange hashpartitioning(hub_shipment_hk" not in plan_of(links)  # grouping them takes no further shuffle
+
+
 def test_satellite_versions_take_one_shuffle(spark, small):
     rows = vault_loads.sat_customer_details(read_feeds(spark, small))
     assert plan_of(rows).count("Exchange hashpartitioning") == 1
