@@ -8,27 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.plans import vault_loads as VL
-from parcelvault.sources.feeds import FEEDS, read_feed
+from parcelvault.sources.feeds import FEEDS, read_feed, read_feeds
 
+#: How each satellite's versions follow from the extracts.
 SATELLITES = {
-    "sat_shipment_details": VL.load_sat_shipment_details,
-    "sat_shipment_financials": VL.load_sat_shipment_financials,
-    "sat_shipment_delivery": VL.load_sat_shipment_delivery,
-    "sat_customer_details": VL.load_sat_customer_details,
-    "sat_customer_business": VL.load_sat_customer_business,
-    "sat_address_details": VL.load_sat_address_details,
-    "sat_address_geo": VL.load_sat_address_geo,
-    "sat_carrier_details": VL.load_sat_carrier_details,
-    "sat_carrier_operations": VL.load_sat_carrier_operations,
-    "sat_service_type": VL.load_sat_service_type,
-    "sat_package_type": VL.load_sat_package_type,
-    "sat_shipment_status_eff": VL.load_sat_shipment_status_eff,
+    "sat_shipment_details": VL.sat_shipment_details,
+    "sat_shipment_financials": VL.sat_shipment_financials,
+    "sat_shipment_delivery": VL.sat_shipment_delivery,
+    "sat_customer_details": VL.sat_customer_details,
+    "sat_customer_business": VL.sat_customer_business,
+    "sat_address_details": VL.sat_address_details,
+    "sat_address_geo": VL.sat_address_geo,
+    "sat_carrier_details": VL.sat_carrier_details,
+    "sat_carrier_operations": VL.sat_carrier_operations,
+    "sat_service_type": VL.sat_service_type,
+    "sat_package_type": VL.sat_package_type,
+    "sat_shipment_status_eff": VL.shipment_status_timeline,
 }
 
 
-def version_churn(versions: DataFrame, satellite: str) -> DataFrame:
-    """One row on the versions of a satellite, whose first column is the parent key."""
-    keys = versions.groupBy(versions.columns[0]).agg(F.count(F.lit(1)).alias("n"))
+#: References of a shipment row that no satellite holds.
+UNUSED = ("sender_customer_key", "receiver_customer_key", "origin_address_key", "dest_address_key", "carrier_key", "package_type_key")
+
+
+def version_churn(versions: DataFrame, satellite: str, *key: str) -> DataFrame:
+    """One row on the versions of a satellite, whose parent key is the first column unless columns are named."""
+    keys = versions.groupBy(*(key or versions.columns[:1])).agg(F.count(F.lit(1)).alias("n"))
     return keys.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("versions"),
         F.count(F.lit(1)).alias("parent_keys"),
@@ -40,8 +45,15 @@ def version_churn(versions: DataFrame, satellite: str) -> DataFrame:
 
 
 def satellite_version_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Versions per key of every satellite and the share of keys that ever changed, to size incremental loads."""
-    return reduce(DataFrame.unionByName, [version_churn(load(spark, sf_dir), name) for name, load in SATELLITES.items()])
+    """Versions per key of every satellite and the share of keys that ever changed, to size incremental loads.
+
+    Shipment rows are stored by their hash key once, for all satellites that hang on them.
+    """
+    feeds = read_feeds(spark, sf_dir)
+    feeds = VL.shipments_by_key(spark, feeds | {"shipment_feed": feeds["shipment_feed"].drop(*UNUSED)})
+    # A status link belongs to one shipment, by whose key its intervals lie together.
+    keys = {"sat_shipment_status_eff": ("hub_shipment_hk", "lnk_shipment_status_hk")}
+    return reduce(DataFrame.unionByName, [version_churn(build(feeds), name, *keys.get(name, ())) for name, build in SATELLITES.items()])
 
 
 def vault_load_latency(spark: SparkSession, sf_dir: str) -> DataFrame:

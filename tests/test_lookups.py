@@ -5,7 +5,7 @@ from __future__ import annotations
 from parcelvault.operators.lookups import hot_keys, lookup_join
 from parcelvault.operators.shipments import distinct_events
 from parcelvault.plans import vault_loads
-from parcelvault.plans.monitoring import version_churn
+from parcelvault.plans.monitoring import satellite_version_churn, version_churn
 from parcelvault.sources.feeds import read_feeds
 
 
@@ -31,6 +31,11 @@ def test_version_churn(spark):
     assert version_churn(rows.limit(0), "s").collect() == [("s", 0, 0, None, None, 0, None)]
 
 
+def test_version_churn_shuffles_shipments_once(spark, small):
+    """The satellites of shipments share rows that are stored by their key."""
+    assert not [f for f in satellite_version_churn(spark, small).inputFiles() if "shipment_feed" in f]
+
+
 def test_lookups_do_not_carry_columns_that_nothing_reads(spark, small):
     """Only what the result holds goes through the joins, and a link resolves only its own members."""
     feeds = read_feeds(spark, small)
